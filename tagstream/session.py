@@ -43,7 +43,7 @@ def work_root(spark: SparkSession) -> str:
     where it is unset, does this create a fresh local folder for the run.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
