@@ -70,13 +70,20 @@ def read_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     )
 
 
-def read_feed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(
+    spark: SparkSession,
+    landing_root: str,
+    max_files_per_trigger: int = 1,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Landed feed files as a stream of (file_name, line_no, landed_at, value).
 
     Each file is read whole (a landing file holds a few minutes of feed) and
-    split into lines, so every line keeps its 1-based number; ``landed_at``
-    is the file's modification time and ``file_name`` its path below
-    ``landing_root``.  The file source records every file it has read in the
+    split into lines, so every line keeps its 1-based number; ``file_name`` is
+    its path below ``landing_root``.  ``landed_at`` is the arrival time from
+    ``arrivals`` (file_name, landed_at), a landing log kept by the delivering
+    system, and the file's modification time (millisecond precision) for files
+    it does not list.  The file source records every file it has read in the
     checkpoint and never reads one twice.
     """
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/", landing_root.rstrip("/"))
@@ -97,6 +104,11 @@ def read_feed_stream(spark: SparkSession, landing_root: str, max_files_per_trigg
         "landed_at",
         F.split("value", r"\r?\n", -1).alias("lines"),
     )
+    if arrivals is not None:
+        logged = arrivals.select("file_name", F.col("landed_at").alias("logged_at"))
+        parts = parts.join(logged, "file_name", "left").select(
+            "file_name", F.coalesce("logged_at", "landed_at").alias("landed_at"), "lines"
+        )
     exploded = parts.select("file_name", "landed_at", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "value"))
     return exploded.filter(~((F.col("pos") == F.col("n") - 1) & (F.col("value") == ""))).select(
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "landed_at", "value"
@@ -132,9 +144,10 @@ def run_ingest_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
     """The producer job: landing folder -> typed posts partitioned by lang, plus a rejects table."""
-    lines = read_feed_stream(spark, landing_root, max_files_per_trigger)
+    lines = read_feed_stream(spark, landing_root, max_files_per_trigger, arrivals)
     writer = lines.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, posts_out, rejects_out))
     return _start(writer, checkpoint, available_now, processing_time)
 
