@@ -63,12 +63,17 @@ def _failure_reason(text: str | None) -> str | None:
     return "duplicate_key" if seen_duplicate else "malformed_json"
 
 
-@F.pandas_udf(T.StringType())
-def json_failure_reason(values: pd.Series) -> pd.Series:
-    """``duplicate_key`` or ``malformed_json`` for lines the strict parser refused; null input gives null."""
+def _reasons(values: pd.Series) -> pd.Series:
     return values.map(_failure_reason)
 
 
+# ``duplicate_key`` or ``malformed_json`` for lines the strict parser refused;
+# null input gives null.  Declared non-deterministic so that the optimizer keeps
+# filters on the verdict above the projection that computes it instead of
+# evaluating the whole validation a second time inside the filter.
+json_failure_reason = F.pandas_udf(_reasons, T.StringType()).asNondeterministic()
+
+
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 

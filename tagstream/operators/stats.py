@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.hashtags import normalize_tags
 from tagstream.functions.timeparse import MINUTE_US, floor_ts, on_boundary, parse_created_at, plus_us
 from tagstream.operators.ordered import DEFAULT_ROWS_PER_RANGE, running_count, running_max
+from tagstream.session import work_root
 
 WINDOW_SIZE_MIN = 5
 WINDOW_ADVANCE_MIN = 1
@@ -193,19 +194,31 @@ def last_published_updates(
     That count needs no per-row running count: every admitted row with a
     larger seq than p is on an advance boundary (otherwise it would have been
     published after p), so the count is the window total from a (tag, minute)
-    pre-aggregate minus those few boundary rows.  All joins are on one-row-per-
-    key aggregates, so a hot tag is never gathered into one task.
+    pre-aggregate minus those few boundary rows.  The posts are read once,
+    into that pre-aggregate; all joins are on one-row-per-key aggregates, so a
+    hot tag is never gathered into one task.
 
     Columns: tag, count, last_tweet_time, updated_seq, updated_at.
     """
     step = _minutes_us(advance_min)
     slots = size_min // advance_min
     adm = admitted_pairs(posts, size_min).withColumn("slot", floor_ts("ingest_ts", step))
-    per_slot = adm.groupBy("tag", "slot").agg(F.count(F.lit(1)).alias("n"))
+    # One aggregate over the posts: per (tag, slot) for rows off a boundary, and
+    # one row per boundary row (bseq = its seq).  Everything below reads only this.
+    grouped = adm.groupBy(
+        "tag", "slot", F.when(on_boundary("ingest_ts", step), F.col("seq")).alias("bseq")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max_by(F.struct("seq", "ingest_ts", "created_at"), "seq").alias("p"),
+    )
+    # Three branches read different columns of it, so Spark would rebuild it for
+    # each; a reliable checkpoint in the shared folder computes it once.
+    work_root(posts.sparkSession)
+    grouped = grouped.checkpoint()
     last = (
-        adm.filter(~on_boundary("ingest_ts", step))
+        grouped.filter(F.col("bseq").isNull())
         .groupBy("tag")
-        .agg(F.max_by(F.struct("seq", "ingest_ts", "created_at", "slot"), "seq").alias("p"))
+        .agg(F.max_by(F.struct("p.seq", "p.ingest_ts", "p.created_at", "slot"), "p.seq").alias("p"))
         .select(
             "tag",
             F.col("p.seq").alias("updated_seq"),
@@ -220,15 +233,19 @@ def last_published_updates(
         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("k"),
         "w_start",
     ).select("tag", F.timestamp_micros(F.unix_micros("w_start") + F.col("k") * F.lit(step)).alias("slot"))
-    totals = window_slots.join(per_slot, ["tag", "slot"]).groupBy("tag").agg(F.sum("n").alias("total"))
+    totals = (
+        window_slots.join(grouped.select("tag", "slot", "n"), ["tag", "slot"])
+        .groupBy("tag")
+        .agg(F.sum("n").alias("total"))
+    )
     after = (
-        adm.filter(on_boundary("ingest_ts", step))
-        .select("tag", F.col("seq").alias("b_seq"), F.col("ingest_ts").alias("b_ts"))
+        grouped.filter(F.col("bseq").isNotNull())
+        .select("tag", "bseq", "slot")
         .join(last.select("tag", "updated_seq", "w_start", "w_end"), "tag")
         .filter(
-            (F.col("b_seq") > F.col("updated_seq"))
-            & (F.col("b_ts") >= F.col("w_start"))
-            & (F.col("b_ts") < F.col("w_end"))
+            (F.col("bseq") > F.col("updated_seq"))
+            & (F.col("slot") >= F.col("w_start"))
+            & (F.col("slot") < F.col("w_end"))
         )
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("later"))
