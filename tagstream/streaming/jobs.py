@@ -412,3 +412,17 @@ def print_texts(batch: DataFrame, batch_id: int, out=print) -> None:
 def run_tail_text(spark: SparkSession, posts_in: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """The console consumer: print the unmasked text of every post from the start of the stream."""
     return consume_with(read_post_stream(spark, posts_in), print_texts, checkpoint, available_now)
+
+
+# ---- de-duplication ----------------------------------------------------------------
+
+def deduplicate_post_stream(posts: DataFrame) -> DataFrame:
+    """Drop the producer's repeated deliveries from a post stream, keeping state for every id seen.
+
+    Spark's streaming de-duplication keeps one row per id in its state store,
+    so a later delivery of an id from an earlier micro-batch is dropped.  When
+    two deliveries of one id arrive in the same micro-batch the one kept is
+    not chosen by seq; the batch job :func:`tagstream.operators.analytics.deduplicate_posts`
+    always keeps the smallest seq.
+    """
+    return posts.dropDuplicates(["id"])

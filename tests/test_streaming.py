@@ -210,3 +210,15 @@ def test_observed_metrics(spark, posts):
     want = stats.stream_metrics(posts).first().asDict()
     for k in ("posts", "tag_rows", "posts_without_tags", "bad_created_at"):
         assert totals[k] == want[k]
+
+
+def test_dedup_stream_drops_later_deliveries(spark, tables_dir, posts):
+    root = _scratch()
+    first, second = _land_posts(spark, posts, 6)
+    _publish(first + second, f"{root}/in", 1_700_000_000)
+    stream = jobs.deduplicate_post_stream(jobs.read_post_stream(spark, f"{root}/in"))
+    q = stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
+    _run(q)
+    got = spark.read.parquet(f"{root}/out")
+    assert got.count() == posts.select("id").distinct().count()
+    assert got.select("id").distinct().count() == got.count()
