@@ -210,3 +210,13 @@ def new_hashtags_per_hour(posts: DataFrame) -> DataFrame:
     """Tags whose first post (smallest seq) falls in each UTC hour of ingest_ts."""
     firsts = post_hashtag_pairs(posts).groupBy("tag").agg(F.min_by("ingest_ts", "seq").alias("first_ts"))
     return firsts.groupBy(floor_ts("first_ts", HOUR_US).alias("hour")).agg(F.count(F.lit(1)).alias("new_tags"))
+
+
+def tag_spelling_variants(posts: DataFrame) -> DataFrame:
+    """Per lower-case tag, each spelling it was written in and the posts using that spelling.
+
+    Shows which spellings merge into one counted key (``Spark``, ``SPARK`` and
+    ``spark`` all count as ``spark``), for example behind the hottest tag.
+    """
+    spellings = posts.select("seq", F.explode(F.array_distinct(F.coalesce("hashtags", F.array().cast("array<string>")))).alias("spelling"))
+    return spellings.groupBy(F.lower("spelling").alias("tag"), "spelling").agg(F.count(F.lit(1)).alias("posts"))

@@ -160,6 +160,10 @@ def new_hashtags_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.new_hashtags_per_hour(_posts(spark, tables_dir))
 
 
+def tag_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.tag_spelling_variants(_posts(spark, tables_dir))
+
+
 def tail_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unmasked text of every post; seq gives the print order."""
     return _posts(spark, tables_dir).select("seq", "text")
