@@ -10,6 +10,7 @@ changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,8 +120,10 @@ class ServingTables:
     Each upsert writes the batch's latest row per tag into
     ``{root}/{table}/batch_id={n}``, overwriting only that folder, so a batch
     replayed after a failure rewrites the same rows.  Reading a table takes
-    the newest row per tag over all batches.  Writes cost the batch, not the
-    table.
+    the newest row per tag over the batches since the table's last snapshot.
+    Writes cost the batch, not the table; :meth:`compact` writes the current
+    rows as a snapshot batch, recorded in ``{root}/_snapshots``, so later reads
+    skip every older batch by partition pruning.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -145,9 +148,27 @@ class ServingTables:
         for name in names:
             self.upsert(serving.filter(F.col("table_name") == name).drop("table_name"), name, -1)
 
+    def _snapshot_id(self, table: str) -> int | None:
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/_snapshots")
+        except AnalysisException:
+            return None
+        row = marks.filter(F.col("table_name") == table).agg(F.max("batch_id")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def compact(self, table: str, batch_id: int) -> None:
+        """Write the current rows of ``table`` as snapshot batch ``batch_id`` (newer than every upsert)."""
+        current = self.read(table).drop("table_name")
+        current.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
+        mark = self.spark.createDataFrame([(table, int(batch_id))], "table_name string, batch_id long")
+        mark.write.mode("append").parquet(f"{self.root}/_snapshots")
+
     def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``: the newest per tag."""
+        """The current rows of ``table``: the newest per tag since the last snapshot."""
         log = self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+        snapshot = self._snapshot_id(table)
+        if snapshot is not None:
+            log = log.filter(F.col("batch_id") >= F.lit(snapshot))
         values = [c for c in log.columns if c not in ("tag", "batch_id")]
         return (
             log.groupBy("tag")
