@@ -56,12 +56,12 @@ def running_count(
     ranged = df.withColumn(_RANGE, _range_col(order_col, lo, width))
     per_range = ranged.groupBy(*keys, _RANGE).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(*keys, _RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    offsets = per_range.select(*keys, _RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__prior_ranges"))
     inner = Window.partitionBy(*keys, _RANGE).orderBy(order_col)
     return (
         ranged.join(offsets, [*keys, _RANGE])
-        .withColumn(out_col, (F.col("__before") + F.row_number().over(inner)).cast("long"))
-        .drop(_RANGE, "__before")
+        .withColumn(out_col, (F.col("__prior_ranges") + F.row_number().over(inner)).cast("long"))
+        .drop(_RANGE, "__prior_ranges")
     )
 
 
@@ -87,11 +87,46 @@ def running_max(
         return ranged.withColumn(out_col, within).drop(_RANGE)
     per_range = ranged.groupBy(_RANGE).agg(F.max(value_col).alias("__m"))
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_range.select(_RANGE, F.max("__m").over(earlier).alias("__before"))
+    prefix = per_range.select(_RANGE, F.max("__m").over(earlier).alias("__prior_ranges"))
     if ranges <= MAX_BROADCAST_RANGES:
         prefix = F.broadcast(prefix)
     return (
         ranged.join(prefix, _RANGE)
-        .withColumn(out_col, F.greatest(F.col("__before"), within))
-        .drop(_RANGE, "__before")
+        .withColumn(out_col, F.greatest(F.col("__prior_ranges"), within))
+        .drop(_RANGE, "__prior_ranges")
+    )
+
+
+def running_sum(
+    df: DataFrame,
+    order_cols: list[str],
+    range_col: str,
+    value_col: str,
+    out_col: str,
+    inclusive: bool = True,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows up to this one in ``order_cols`` order.
+
+    ``range_col`` is a whole-number column that never decreases along
+    ``order_cols`` (normally the first of them); rows are split into ranges of
+    it, each summed by its own window, plus the total of all earlier ranges.
+    With ``inclusive=False`` only strictly earlier rows count (0 for the first).
+    """
+    frame_end = 0 if inclusive else -1
+    lo, width, ranges = seq_range_plan(df, range_col, rows_per_range)
+    if ranges <= 1:
+        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(w), F.lit(0)))
+    ranged = df.withColumn(_RANGE, _range_col(range_col, lo, width))
+    per_range = ranged.groupBy(_RANGE).agg(F.sum(value_col).alias("__s"))
+    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select(_RANGE, F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__prior_ranges"))
+    if ranges <= MAX_BROADCAST_RANGES:
+        prefix = F.broadcast(prefix)
+    inner = Window.partitionBy(_RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+    return (
+        ranged.join(prefix, _RANGE)
+        .withColumn(out_col, F.col("__prior_ranges") + F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
+        .drop(_RANGE, "__prior_ranges")
     )

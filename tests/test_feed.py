@@ -192,8 +192,10 @@ def test_publish_posts_by_lang_brute_force(spark, tables_dir):
     assert got == want
 
 
-def test_arrival_is_dense_in_landing_order(spark, odd_dir):
-    out = ingest.read_feed_lines(read_feed_lines_table(spark, odd_dir)).collect()
+@pytest.mark.parametrize("rows_per_range", [3, 1000])
+def test_arrival_is_dense_in_landing_order(spark, odd_dir, rows_per_range):
+    lines = ingest.distinct_feed_lines(read_feed_lines_table(spark, odd_dir))
+    out = ingest.with_arrival(lines, rows_per_range).collect()
     ordered = sorted(out, key=lambda r: (r["landed_at"], r["file_name"], r["line_no"]))
     assert [r["arrival"] for r in ordered] == list(range(1, len(out) + 1))
     assert isinstance(ordered[0]["landed_at"], dt.datetime)
