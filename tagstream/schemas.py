@@ -84,3 +84,8 @@ HASHTAG_STATS = T.StructType(
 STATS_TOPIC_PATTERN = "hashtag-stats-.*"
 LONGTERM_TABLE = "hashtag-stats-longterm"
 RECENT_TABLE = "hashtag-stats-recent"
+
+
+def post_defaults() -> dict[str, object]:
+    """Defaults of the post record: empty text for strings, empty lists for entity arrays."""
+    return {"id": "", "lang": "", "text": "", "created_at": "", "hashtags": [], "mentions": [], "urls": []}

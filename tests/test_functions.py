@@ -87,3 +87,11 @@ def test_mask_last_replaces_every_occurrence_of_the_last_spelling(spark, text):
     df = spark.createDataFrame([(text,)], "text string")
     last = [t for t in text.replace(",", " ").split() if t.lower() in WORDS][-1]
     assert df.select(mask_last("text", WORDS)).first()[0] == text.replace(last, "****")
+
+
+def test_post_defaults(spark):
+    from tagstream.operators.ingest import apply_post_defaults
+
+    df = spark.createDataFrame([("1", None, None), (None, "en", ["#a"])], "id string, lang string, hashtags array<string>")
+    rows = apply_post_defaults(df).select("id", "lang", "text", "created_at", "hashtags", "mentions", "urls").collect()
+    assert [tuple(r) for r in rows] == [("1", "", "", "", [], [], []), ("", "en", "", "", ["#a"], [], [])]
