@@ -24,8 +24,8 @@ from tagstream.session import work_root
 
 WINDOW_SIZE_MIN = 5
 WINDOW_ADVANCE_MIN = 1
-# Kafka Streams keeps a window open for late rows until stream time is 24 h
-# past the window start when no grace period is set.
+# Default lateness of the windowed statistics: a window takes late rows until
+# stream time is 24 h past its start.
 DEFAULT_LATENESS = dt.timedelta(hours=24)
 
 STATS_COLUMNS = ["tag", "count", "last_tweet_time"]
