@@ -18,6 +18,7 @@ from tagstream.functions.hashtags import normalize_tags
 from tagstream.functions.timeparse import HOUR_US, MINUTE_US, floor_ts, parse_created_at
 from tagstream.operators.stats import _ts_lit, hashtag_stats_longterm, hashtag_stats_tumbling, post_hashtag_pairs
 from tagstream.schemas import POST_COLUMNS
+from tagstream.session import work_root
 
 
 def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
@@ -102,6 +103,10 @@ def hashtag_heavy_hitters_approx(posts: DataFrame, support: float = 0.01, error:
     tags = post_hashtag_pairs(posts).select("tag")
     summaries = tags.mapInPandas(_misra_gries(counters), "tag string, c long")
     merged = summaries.groupBy("tag").agg(F.sum("c").alias("est"))
+    # The filter needs the total from the same summaries; checkpointing the
+    # merged counters (at most k per partition) keeps the data to one pass.
+    work_root(posts.sparkSession)
+    merged = merged.checkpoint()
     total = merged.filter(F.col("tag").isNull()).agg(F.sum("est")).scalar()
     return merged.filter(F.col("tag").isNotNull() & (F.col("est") >= F.lit(support - error) * total)).select(
         "tag", F.col("est").cast("long").alias("est_count")
