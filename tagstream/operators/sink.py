@@ -134,12 +134,19 @@ class ServingTables:
         return f"{self.root}/{table}"
 
     def upsert(self, rows: DataFrame, table: str, batch_id: int, order_col: str | None = None) -> None:
-        """Write the newest row per tag of ``rows`` (by ``order_col`` when given) as batch ``batch_id``."""
+        """Write the newest row per tag of ``rows`` as batch ``batch_id``.
+
+        With ``order_col`` the row with its largest value wins within the batch,
+        and the value is kept (as ``_order``) so that across batches too the
+        largest order wins rather than the latest batch; rows without it lose
+        to rows with it.
+        """
         values = [c for c in rows.columns if c not in ("tag", "table_name") and c != order_col]
         if order_col is not None:
-            rows = rows.groupBy("tag").agg(F.max_by(F.struct(*values), order_col).alias("r")).select(
-                "tag", *[F.col(f"r.{c}").alias(c) for c in values]
+            rows = rows.groupBy("tag").agg(F.max_by(F.struct(*values, F.col(order_col).alias("_order")), order_col).alias("r")).select(
+                "tag", *[F.col(f"r.{c}").alias(c) for c in [*values, "_order"]]
             )
+            values = [*values, "_order"]
         rows.select("tag", *values).write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
     def seed(self, serving: DataFrame) -> None:
@@ -169,10 +176,11 @@ class ServingTables:
         snapshot = self._snapshot_id(table)
         if snapshot is not None:
             log = log.filter(F.col("batch_id") >= F.lit(snapshot))
-        values = [c for c in log.columns if c not in ("tag", "batch_id")]
+        values = [c for c in log.columns if c not in ("tag", "batch_id", "_order")]
+        order = F.struct("_order", "batch_id") if "_order" in log.columns else F.col("batch_id")
         return (
             log.groupBy("tag")
-            .agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
+            .agg(F.max_by(F.struct(*values), order).alias("r"))
             .select(F.lit(table).alias("table_name"), "tag", *[F.col(f"r.{c}").alias(c) for c in values])
         )
 

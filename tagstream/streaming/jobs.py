@@ -426,3 +426,50 @@ def deduplicate_post_stream(posts: DataFrame) -> DataFrame:
     always keeps the smallest seq.
     """
     return posts.dropDuplicates(["id"])
+
+
+# ---- the statistics sink --------------------------------------------------------------
+
+def read_changelog_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Statistics changelog records (all topics) as a stream of their files."""
+    return (
+        spark.readStream.schema(schemas.STATS_CHANGELOG)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(folder)
+    )
+
+
+def sink_batch(records: DataFrame, batch_id: int, store: ServingTables, pattern: str = schemas.STATS_TOPIC_PATTERN) -> None:
+    """Apply one batch of changelog records: every matching topic upserts its own table by tag.
+
+    Tombstones are ignored, repeated deliveries collapse, and per tag the
+    record with the largest offset wins.  A table is created by its first
+    upsert, and a field the records carry is added to the table's layout.
+    """
+    from tagstream.operators.sink import topic_matches
+
+    routed = records.filter(topic_matches("topic", pattern) & F.col("tag").isNotNull()).select(
+        "topic", "tag", "count", "last_tweet_time", "top_lang",
+        F.struct("topic_offset", "topic_partition").alias("__order"),
+    ).persist()
+    try:
+        topics = [r["topic"] for r in routed.select("topic").distinct().collect()]
+        for topic in topics:
+            store.upsert(routed.filter(F.col("topic") == topic).drop("topic"), topic, batch_id, order_col="__order")
+    finally:
+        routed.unpersist()
+
+
+def run_stats_sink(
+    spark: SparkSession,
+    changelog_in: str,
+    store: ServingTables,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """The sink job: changelog stream -> serving tables, one per matching topic, upserted by tag."""
+    records = read_changelog_stream(spark, changelog_in, max_files_per_trigger)
+    writer = records.writeStream.foreachBatch(lambda df, bid: sink_batch(df, bid, store))
+    return _start(writer, checkpoint, available_now, processing_time)

@@ -222,3 +222,28 @@ def test_dedup_stream_drops_later_deliveries(spark, tables_dir, posts):
     got = spark.read.parquet(f"{root}/out")
     assert got.count() == posts.select("id").distinct().count()
     assert got.select("id").distinct().count() == got.count()
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_stats_sink_stream(spark, which):
+    from tagstream.operators import sink
+    from tagstream.sources.tables import read_serving_stats, read_stats_changelog
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    changelog = read_stats_changelog(spark, folder)
+    serving = read_serving_stats(spark, folder)
+    root = _scratch()
+    staged = f"{root}/staged"
+    changelog.repartitionByRange(4, "record_ts").write.parquet(staged)
+    paths = sorted(os.path.join(staged, p) for p in os.listdir(staged) if p.endswith(".parquet"))
+    store = ServingTables(spark, f"{root}/serving")
+    store.seed(serving)
+    t = _publish(paths[:2], f"{root}/in", 1_700_000_000)
+    _run(jobs.run_stats_sink(spark, f"{root}/in", store, f"{root}/ck"))
+    _forget_last_commit(f"{root}/ck")
+    _publish(paths[2:], f"{root}/in", t)
+    _run(jobs.run_stats_sink(spark, f"{root}/in", store, f"{root}/ck"))
+    want = sink.upsert_stats(serving, changelog)
+    tables = [r["table_name"] for r in want.select("table_name").distinct().collect()]
+    got = store.read_many(tables, ["table_name", "tag", "count", "last_tweet_time", "top_lang"])
+    assert rows_of(got) == rows_of(want)
