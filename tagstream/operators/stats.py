@@ -111,14 +111,28 @@ def hashtag_stats_hopping(
     """Statistics per tag in every window of ``size_min`` minutes starting on each ``advance_min``.
 
     Windows are half-open and epoch-aligned, so each row falls in
-    ``size_min / advance_min`` of them; no row is dropped for lateness.
+    ``size_min / advance_min`` of them; no row is dropped for lateness.  Rows
+    are first combined per (tag, advance slot) and only those aggregates are
+    expanded to their windows, so a busy tag's many rows per minute become
+    one row before the expansion.
     """
-    pairs = post_hashtag_pairs(posts)
-    win = F.window("ingest_ts", f"{size_min} minutes", f"{advance_min} minutes")
+    step = _minutes_us(advance_min)
+    slots = size_min // advance_min
+    per_slot = (
+        post_hashtag_pairs(posts)
+        .groupBy("tag", floor_ts("ingest_ts", step).alias("slot"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max_by(F.struct("seq", "created_at"), "seq").alias("p"))
+    )
+    windows = per_slot.select(
+        "tag", "n", "p", "slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("k")
+    ).select(
+        "tag", "n", "p", F.timestamp_micros(F.unix_micros("slot") - F.col("k") * F.lit(step)).alias("window_start")
+    )
     return (
-        pairs.groupBy(win.alias("w"), "tag")
-        .agg(*_stats_agg())
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *STATS_COLUMNS)
+        windows.groupBy("window_start", "tag")
+        .agg(F.sum("n").cast("long").alias("count"), F.max_by("p.created_at", "p.seq").alias("last_tweet_time"))
+        .withColumn("window_end", plus_us("window_start", _minutes_us(size_min)))
+        .select(*WINDOW_STATS_COLUMNS)
     )
 
 
