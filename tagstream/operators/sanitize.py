@@ -17,7 +17,6 @@ from tagstream.functions.masking import (
     MASK,
     RUN_PATTERN,
     is_usable_word,
-    listed_tokens,
     mask_all,
     mask_last,
     tokenize,
@@ -165,7 +164,6 @@ def masked_posts_by_lang(posts: DataFrame, word_list: DataFrame, max_inline: int
 
 
 __all__ = [
-    "listed_tokens",
     "usable_word_list",
     "post_tokens",
     "listed_word_hits",

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagstream.schemas import STATS_TOPIC_PATTERN
 
@@ -191,9 +190,3 @@ class ServingTables:
             out = out.unionByName(f, allowMissingColumns=True)
         return out.select(*columns) if columns else out
 
-
-def empty_stats(spark: SparkSession) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("tag", T.StringType()), T.StructField("count", T.LongType()), T.StructField("last_tweet_time", T.StringType())]
-    )
-    return spark.createDataFrame([], schema)

@@ -53,11 +53,6 @@ def _ts_lit(value: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def with_tags(posts: DataFrame) -> DataFrame:
-    """Add ``tags``: the post's normalised hashtags."""
-    return posts.withColumn("tags", normalize_tags("hashtags"))
-
-
 def normalized_hashtags(posts: DataFrame) -> DataFrame:
     """One row per post: ``seq`` and its tags in order of first use."""
     return posts.select("seq", normalize_tags("hashtags").alias("tags"))

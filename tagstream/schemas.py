@@ -71,15 +71,6 @@ SERVING_STATS = T.StructType(
     ]
 )
 
-# The value of one hashtag statistics record.
-HASHTAG_STATS = T.StructType(
-    [
-        T.StructField("tag", STR),
-        T.StructField("count", T.LongType()),
-        T.StructField("last_tweet_time", STR),
-    ]
-)
-
 # Statistics topics that the sink subscribes to, and the names of its two tables.
 STATS_TOPIC_PATTERN = "hashtag-stats-.*"
 LONGTERM_TABLE = "hashtag-stats-longterm"

@@ -95,3 +95,17 @@ def test_post_defaults(spark):
     df = spark.createDataFrame([("1", None, None), (None, "en", ["#a"])], "id string, lang string, hashtags array<string>")
     rows = apply_post_defaults(df).select("id", "lang", "text", "created_at", "hashtags", "mentions", "urls").collect()
     assert [tuple(r) for r in rows] == [("1", "", "", "", [], [], []), ("", "en", "", "", ["#a"], [], [])]
+
+
+def test_transform_values_keeps_key_and_columns(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from tagstream.operators.sanitize import transform_values
+    from tagstream.sources.tables import read_posts
+
+    posts = read_posts(spark, tables_dir)
+    out = transform_values(posts, lambda df: df.withColumn("text", F.upper("text")))
+    assert out.columns == posts.columns
+    assert out.count() == posts.count()
+    row = out.join(posts.select("seq", F.col("text").alias("t0")), "seq").filter(F.col("t0") != "").first()
+    assert row["text"] == row["t0"].upper()
