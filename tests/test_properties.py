@@ -60,3 +60,18 @@ def test_masking_changes_only_text(spark, tables_dir):
     masked = sanitize_posts(posts, read_word_list(spark, tables_dir))
     rest = [c for c in posts.columns if c != "text"]
     assert rows_of(masked.select(*rest)) == rows_of(posts.select(*rest))
+
+
+def test_long_word_lists_join_instead(spark, odd_dir):
+    from tagstream.operators import sanitize
+    from tagstream.sources.tables import read_word_list
+
+    posts = read_posts(spark, odd_dir)
+    words = read_word_list(spark, odd_dir)
+    for mode in (sanitize.MODE_LAST, sanitize.MODE_ALL):
+        inline = sanitize.sanitize_posts(posts, words, mode)
+        joined = sanitize.sanitize_posts(posts, words, mode, max_inline=0)
+        assert rows_of(joined) == rows_of(inline)
+    assert rows_of(sanitize.listed_word_hits(posts, words, max_inline=0)) == rows_of(sanitize.listed_word_hits(posts, words))
+    assert rows_of(sanitize.listed_word_counts(posts, words, max_inline=0)) == rows_of(sanitize.listed_word_counts(posts, words))
+    assert rows_of(sanitize.masked_posts_by_lang(posts, words, max_inline=0)) == rows_of(sanitize.masked_posts_by_lang(posts, words))
