@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,24 @@ from tagstream.operators.sink import ServingTables
 SEQ_BATCH_STRIDE = 1 << 40
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int):
+    """Use ``partitions`` shuffle (and state) partitions for queries started inside the block.
+
+    A streaming query copies the session settings when it starts, and a
+    stateful query keeps its number of state partitions for as long as its
+    checkpoint lives, so this is the moment to size them: large for a cluster
+    reading a large stream, small for a small one.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
