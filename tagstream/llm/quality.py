@@ -126,7 +126,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, reject_good: float = 0.00
         return pd.Series(np.concatenate(out) if out else np.zeros(0))
 
     scored = docs.withColumn("score", raw_score("text"))
-    known = written(docs.select("doc_id", "text").join(labels.where("quality = 1"), "doc_id").select(raw_score("text").alias("score")), "good-scores")
+    # Only ids and scores meet the labels, so no text is shuffled.
+    known = written(docs.select("doc_id", raw_score("text").alias("score")), "raw-scores").join(labels.where("quality = 1"), "doc_id")
     least, middle = known.agg(F.percentile("score", F.array(F.lit(reject_good), F.lit(0.5)))).first()[0]
     # The threshold maps to ACCEPTED and the median good document to 0.99.
     at_least = math.log(ACCEPTED / (1 - ACCEPTED)) + 1e-9

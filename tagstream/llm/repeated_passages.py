@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.shared import written
@@ -58,39 +58,45 @@ def _suffixes(docs: DataFrame, prefix: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, doc_id long, at int")
 
 
-def _stretches(marked: DataFrame, prefix: int) -> DataFrame:
-    """Join touching shared suffixes of (doc_id, text, marks) to stretches, with the words around them."""
+def _edges(marked: DataFrame, prefix: int) -> DataFrame:
+    """Join touching shared suffixes of (doc_id, text, marks) to stretches first..last, with the words around them.
+
+    A document whose own stretch goes on at a place where another's ends still has
+    a row there (``own`` is false), as the other is compared with it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {
+            "doc_id": pa.int64(), "first": pa.int32(), "last": pa.int32(), "is_left": pa.bool_(), "key": pa.int64(),
+            "around": pa.binary(), "own": pa.bool_(),
+        }
         for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("doc_id", "first", "last", "key_before", "before", "key_after", "after")}
+            out = []
             marks = batch.column(2)
             for text in text_slices(batch.column(1)):
                 words = split_words(text)
                 short = (words.hashes >> np.uint64(32)).astype(">u4")
                 for i in range(text.rows):
                     found = marks[text.first_row + i].values
-                    at, key = found.field("at").to_numpy(), found.field("key").to_numpy()
+                    at, key, is_first, is_last = (found.field(c).to_numpy(zero_copy_only=False) for c in ("at", "key", "starts", "stops"))
                     own = short[words.rows[i] : words.rows[i + 1]]
                     if not len(at) or at[-1] + prefix > len(own):
                         continue
-                    gaps = np.flatnonzero(at[1:] > at[:-1] + prefix)
-                    for a, b in zip([0, *(gaps + 1)], [*gaps, len(at) - 1], strict=True):
-                        first, last = int(at[a]), int(at[b]) + prefix
-                        for name, value in (
-                            ("doc_id", batch.column(0)[text.first_row + i].as_py()), ("first", first), ("last", last),
-                            ("key_before", key[a]), ("before", own[max(0, first - SPACING) : first][::-1].tobytes()),
-                            ("key_after", key[b]), ("after", own[last : last + SPACING].tobytes()),
-                        ):
-                            out[name].append(value)
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.binary())
-            yield pa.record_batch({c: pa.array(v, t) for (c, v), t in zip(out.items(), kinds, strict=True)})
+                    new = np.append(True, at[1:] > at[:-1] + prefix)
+                    old = np.append(new[1:], True)
+                    stretch = np.cumsum(new) - 1
+                    first, last = at[new][stretch], at[old][stretch] + prefix
+                    doc = batch.column(0)[text.first_row + i].as_py()
+                    out += [(doc, first[j], last[j], True, key[j], own[max(0, at[j] - SPACING) : at[j]][::-1].tobytes(), new[j]) for j in np.flatnonzero(is_first)]
+                    out += [(doc, first[j], last[j], False, key[j], own[at[j] + prefix :][:SPACING].tobytes(), old[j]) for j in np.flatnonzero(is_last)]
+            columns = zip(*out, strict=True) if out else ((),) * len(kinds)
+            yield pa.record_batch({c: pa.array(list(v), t) for (c, t), v in zip(kinds.items(), columns, strict=True)})
 
-    return marked.mapInArrow(run, "doc_id long, first int, last int, key_before long, before binary, key_after long, after binary")
+    return marked.mapInArrow(run, "doc_id long, first int, last int, is_left boolean, key long, around binary, own boolean")
 
 
 def _extensions(edges: DataFrame) -> DataFrame:
-    """Add to (doc_id, first, last, is_left, key, around) how many words a neighbour in sorted order shares."""
+    """For the edges that are a stretch's own: how many words a neighbour in sorted order shares."""
 
     def longest(table: pa.Table) -> np.ndarray:
         """Words shared by each row and the next; 0 for the last."""
@@ -121,7 +127,8 @@ def _extensions(edges: DataFrame) -> DataFrame:
             yield from result(pa.Table.from_batches([held]), np.array([before]))
 
     def result(table: pa.Table, best: np.ndarray) -> list[pa.RecordBatch]:
-        return table.select(["doc_id", "first", "last", "is_left"]).append_column("more", pa.array(best.astype(np.int32))).to_batches()
+        more = table.select(["doc_id", "first", "last", "is_left"]).append_column("more", pa.array(best.astype(np.int32)))
+        return more.filter(table.column("own")).to_batches()
 
     # Rows that share no word at the edge have nothing to compare, so one common edge is spread by its next word.
     dealt = edges.repartition("is_left", "key", F.substring("around", 1, 4)).sortWithinPartitions("is_left", "key", "around", "doc_id")
@@ -144,12 +151,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     suffixes = _suffixes(docs, prefix)
     shared = suffixes.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("key")
-    marks = suffixes.join(shared, "key").groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "key"))).alias("marks"))
-    found = written(_stretches(docs.join(written(marks, "shared-suffixes"), "doc_id"), prefix), "shared-stretches")
-    edges = found.select("doc_id", "first", "last", F.explode(F.array(
-        F.struct(F.lit(True).alias("is_left"), F.col("key_before").alias("key"), F.col("before").alias("around")),
-        F.struct(F.lit(False).alias("is_left"), F.col("key_after").alias("key"), F.col("after").alias("around")),
-    )).alias("edge")).select("doc_id", "first", "last", "edge.*")
+    marks = written(suffixes.join(shared, "key").distinct(), "shared-suffixes")
+    in_text = Window.partitionBy("doc_id").orderBy("at")
+    marks = marks.withColumns({
+        "starts": F.coalesce(F.col("at") > F.lag("at").over(in_text) + prefix, F.lit(True)),
+        "stops": F.coalesce(F.lead("at").over(in_text) > F.col("at") + prefix, F.lit(True)),
+    })
+    ends = marks.groupBy("key").agg(F.max("starts").alias("starts"), F.max("stops").alias("stops")).where("starts or stops")
+    marks = marks.drop("starts", "stops").join(ends, "key", "left").fillna(False, ["starts", "stops"])
+    marks = marks.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "key", "starts", "stops"))).alias("marks"))
+    edges = _edges(docs.join(written(marks, "shared-marks"), "doc_id"), prefix)
     more = _extensions(edges).groupBy("doc_id", "first", "last").agg(
         F.max(F.when(F.col("is_left"), F.col("more"))).alias("left"), F.max(F.when(~F.col("is_left"), F.col("more"))).alias("right")
     )

@@ -49,7 +49,7 @@ def document_token_counts(
                 ends = np.flatnonzero(tokens == end_id) + row["block"] * block_tokens
                 if (row["block"] + 1) * step >= row["length"] and (not len(tokens) or tokens[-1] != end_id):
                     ends = np.append(ends, row["length"] // kind.itemsize)
-                before = np.append(-1, ends[:-1])
+                before = np.append(-1, ends)[: len(ends)]
                 yield pa.record_batch({
                     "file": pa.array([row["file"]] * len(ends), pa.string()), "block": pa.array(np.full(len(ends), row["block"])),
                     "place": pa.array(np.arange(len(ends))), "before": pa.array(before), "end": pa.array(ends),
