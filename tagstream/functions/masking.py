@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[A-Za-z0-9_]+"
 # Word and non-word runs; joined again they give the text back unchanged.
 RUN_PATTERN = r"[A-Za-z0-9_]+|[^A-Za-z0-9_]+"
-USABLE_WORD_PATTERN = r"^[a-z0-9_]+$"
+USABLE_WORD_PATTERN = r"^[a-z0-9_]+\z"
 MASK = "****"
 
 

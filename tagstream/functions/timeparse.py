@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # optional 1-9 digit fraction, then Z or +HH:MM / -HH:MM, then an optional
 # bracketed region name, which is ignored.
 CREATED_AT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?$"
+    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})(?:\[[^\]]+\])?\z"
 )
 _NORMALIZED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

@@ -22,7 +22,7 @@ VALUE_FIELDS = ["tag", "count", "last_tweet_time", "top_lang"]
 def topic_matches(topic: Column | str, pattern: str = STATS_TOPIC_PATTERN) -> Column:
     """True when the whole topic name matches ``pattern`` (case-sensitive)."""
     col = F.col(topic) if isinstance(topic, str) else topic
-    return F.coalesce(col.rlike(f"^(?:{pattern})$"), F.lit(False))
+    return F.coalesce(col.rlike(rf"^(?:{pattern})\z"), F.lit(False))
 
 
 def route_stats(changelog: DataFrame, pattern: str = STATS_TOPIC_PATTERN) -> DataFrame:
@@ -77,7 +77,8 @@ def apply_upserts(tables: DataFrame, updates: DataFrame) -> DataFrame:
 
 def upsert_stats(serving: DataFrame, changelog: DataFrame, pattern: str = STATS_TOPIC_PATTERN) -> DataFrame:
     """The serving tables after applying the statistics changelog, over all tables."""
-    base = serving.withColumn("top_lang", F.lit(None).cast("string"))
+    has_lang = "top_lang" in serving.columns
+    base = serving if has_lang else serving.withColumn("top_lang", F.lit(None).cast("string"))
     return apply_upserts(base, latest_updates(changelog, pattern)).select(
         "table_name", "tag", "count", "last_tweet_time", "top_lang"
     )

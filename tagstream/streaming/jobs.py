@@ -61,10 +61,21 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch idempotently: only its own ``batch_id`` partitions are replaced."""
+    """Write one micro-batch once: a replay of a complete batch is skipped.
+
+    Rewriting it would give its files new names, and a later stream would read
+    them as new data.  A batch that was cut off is replaced within its own
+    ``batch_id`` partitions.
+    """
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_complete/{int(batch_id)}")
+    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(marker):
+        return
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     cols = [*(partition_by or []), "batch_id"]
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    files.create(marker, True).close()
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -80,12 +91,19 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 # ---- sources ------------------------------------------------------------------
 
+# Files are read however old they are when they land; Spark's default skips
+# those more than a week behind the newest one.
+MAX_FILE_AGE = "36500d"
+
+
 def read_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The post table as a stream of its files, oldest first, a bounded number per trigger."""
     return (
         spark.readStream.schema(schemas.POSTS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
+        .withColumn("lang", F.coalesce("lang", F.lit("")))
     )
 
 
@@ -111,6 +129,7 @@ def read_feed_stream(
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(landing_root)
         .select(
             "value",
@@ -454,6 +473,7 @@ def read_changelog_stream(spark: SparkSession, folder: str, max_files_per_trigge
     return (
         spark.readStream.schema(schemas.STATS_CHANGELOG)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
     )
 

@@ -58,3 +58,18 @@ def test_upsert_stats_small_changelog(spark):
         sink.upsert_stats(serving, changelog).drop("top_lang"), sink.latest_updates(changelog).drop("top_lang")
     )
     assert rows_of(again) == rows_of(sink.upsert_stats(serving, changelog).drop("top_lang"))
+
+
+def test_second_upsert_keeps_added_columns(spark):
+    serving = spark.createDataFrame(
+        [("hashtag-stats-longterm", "a", 1, "t", "en")], "table_name string, tag string, count bigint, last_tweet_time string, top_lang string"
+    )
+    none = spark.createDataFrame(
+        [], "topic string, topic_partition int, topic_offset bigint, record_ts timestamp, key string, tag string, count bigint, last_tweet_time string, top_lang string"
+    )
+    assert [r.top_lang for r in sink.upsert_stats(serving, none).collect()] == ["en"]
+
+
+def test_topic_with_a_line_break_does_not_match(spark):
+    topics = spark.createDataFrame([("hashtag-stats-a",), ("hashtag-stats-a\n",)], "topic string")
+    assert [r[0] for r in topics.select(sink.topic_matches("topic")).collect()] == [True, False]
