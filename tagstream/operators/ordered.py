@@ -7,9 +7,9 @@ stream time, with no partition at all, would be one task for the whole table.
 
 Both are split by ``seq`` range instead: each range is numbered by a window
 over (key, range), and the total of all earlier ranges comes from a small
-aggregate with one row per (key, range).  The range width is derived from one
-aggregate over the order column so that a range holds about
-``rows_per_range`` rows.
+aggregate with one row per (key, range).  Posts have distinct whole ``seq``
+numbers, so a range of ``rows_per_range`` numbers never holds more posts than
+that, however the numbers are spread, and ranges without posts cost nothing.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
-# The per-range prefix table has one row per range; beyond this many rows it is
-# joined by shuffle instead of being broadcast.
-MAX_BROADCAST_RANGES = 1_000_000
 
 _RANGE = "__seq_range"
 
@@ -49,11 +46,7 @@ def running_count(
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within its key in ``order_col`` order."""
-    lo, width, ranges = seq_range_plan(df, order_col, rows_per_range)
-    if ranges <= 1:
-        w = Window.partitionBy(*keys).orderBy(order_col)
-        return df.withColumn(out_col, F.row_number().over(w).cast("long"))
-    ranged = df.withColumn(_RANGE, _range_col(order_col, lo, width))
+    ranged = df.withColumn(_RANGE, _range_col(order_col, 0, rows_per_range))
     per_range = ranged.groupBy(*keys, _RANGE).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(*keys, _RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__prior_ranges"))
@@ -79,17 +72,12 @@ def running_max(
     row gets null.
     """
     frame_end = 0 if inclusive else -1
-    lo, width, ranges = seq_range_plan(df, order_col, rows_per_range)
-    ranged = df.withColumn(_RANGE, _range_col(order_col, lo, width))
+    ranged = df.withColumn(_RANGE, _range_col(order_col, 0, rows_per_range))
     inner = Window.partitionBy(_RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
     within = F.max(value_col).over(inner)
-    if ranges <= 1:
-        return ranged.withColumn(out_col, within).drop(_RANGE)
     per_range = ranged.groupBy(_RANGE).agg(F.max(value_col).alias("__m"))
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_range.select(_RANGE, F.max("__m").over(earlier).alias("__prior_ranges"))
-    if ranges <= MAX_BROADCAST_RANGES:
-        prefix = F.broadcast(prefix)
     return (
         ranged.join(prefix, _RANGE)
         .withColumn(out_col, F.greatest(F.col("__prior_ranges"), within))
@@ -122,8 +110,6 @@ def running_sum(
     per_range = ranged.groupBy(_RANGE).agg(F.sum(value_col).alias("__s"))
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_range.select(_RANGE, F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__prior_ranges"))
-    if ranges <= MAX_BROADCAST_RANGES:
-        prefix = F.broadcast(prefix)
     inner = Window.partitionBy(_RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     return (
         ranged.join(prefix, _RANGE)

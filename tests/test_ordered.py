@@ -35,3 +35,9 @@ def test_lateness_jobs_by_range(spark, odd_dir, rows_per_range):
     )
     assert rows_of(stats.late_posts_dropped(posts, rows_per_range=rows_per_range)) == rows_of(stats.late_posts_dropped(posts))
     assert rows_of(stats.stream_metrics(posts, rows_per_range)) == rows_of(stats.stream_metrics(posts))
+
+
+def test_ranges_stay_small_when_numbers_come_in_far_apart_batches(spark):
+    posts = spark.range(4000).selectExpr("id div 1000 * 1099511627776 + id % 1000 as seq", "id as value")
+    got = running_max(posts, "seq", "value", "m", rows_per_range=300)
+    assert got.where("m = value").count() == 4000
