@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tagstream.schemas import STATS_TOPIC_PATTERN
 
-VALUE_FIELDS = ["tag", "count", "last_tweet_time", "top_lang"]
+#: Columns of a changelog record that say where it came from; all others are fields of the served row.
+RECORD_ORIGIN = ("topic", "topic_partition", "topic_offset", "record_ts", "key")
 
 
 def topic_matches(topic: Column | str, pattern: str = STATS_TOPIC_PATTERN) -> Column:
@@ -53,34 +54,53 @@ def compact_stats_changelog(changelog: DataFrame) -> DataFrame:
 
 
 def latest_updates(changelog: DataFrame, pattern: str = STATS_TOPIC_PATTERN) -> DataFrame:
-    """(table_name, tag, count, last_tweet_time, top_lang): the winning record per routed (table, tag)."""
-    values = [c for c in ["count", "last_tweet_time", "top_lang"] if c in changelog.columns]
+    """(table_name, tag, and every field of the records): the winning record per routed (table, tag)."""
+    values = [c for c in changelog.columns if c not in (*RECORD_ORIGIN, "tag")]
     routed = changelog.filter(topic_matches("topic", pattern) & F.col("tag").isNotNull())
     latest = routed.groupBy(F.col("topic").alias("table_name"), "tag").agg(
         F.max_by(_record(values), F.struct("topic_offset", "topic_partition")).alias("r")
     )
-    out = latest.select("table_name", "tag", *[F.col(f"r.{c}").alias(c) for c in values])
-    if "top_lang" not in values:
-        out = out.withColumn("top_lang", F.lit(None).cast("string"))
-    return out
+    return latest.select("table_name", "tag", *[F.col(f"r.{c}").alias(c) for c in values])
 
 
 def apply_upserts(tables: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace rows of ``tables`` by (table_name, tag) with ``updates``; other rows stay.
+    """Set the fields of ``updates`` in the rows of ``tables`` with the same (table_name, tag), or insert them.
 
-    Both frames carry table_name and tag; columns missing on either side are
-    added as nulls (the table evolves, nothing is dropped).
+    Each frame has at most one row per (table_name, tag).  Fields that the table
+    lacks are added, null where no update sets them; fields that the updates lack
+    keep their values.  Old and new rows meet in one aggregation, so both frames
+    are computed once.
     """
-    kept = tables.join(updates.select("table_name", "tag"), ["table_name", "tag"], "left_anti")
-    return kept.unionByName(updates, allowMissingColumns=True)
+    keys = ("table_name", "tag")
+    new = [c for c in updates.columns if c not in keys]
+    kept = [c for c in tables.columns if c not in (*keys, *new)]
+    both = tables.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)), allowMissingColumns=True)
+    old_only = F.when(F.col("_new") == 0, 0)
+    rows = both.groupBy(*keys).agg(
+        F.max_by(F.struct(*new), "_new").alias("_set"), *[F.max_by(c, old_only).alias(c) for c in kept]
+    )
+    order = [c for c in tables.columns if c not in keys] + [c for c in new if c not in tables.columns]
+    return rows.select(*keys, *[F.col(f"_set.{c}").alias(c) if c in new else F.col(c) for c in order])
 
 
 def upsert_stats(serving: DataFrame, changelog: DataFrame, pattern: str = STATS_TOPIC_PATTERN) -> DataFrame:
     """The serving tables after applying the statistics changelog, over all tables."""
-    has_lang = "top_lang" in serving.columns
-    base = serving if has_lang else serving.withColumn("top_lang", F.lit(None).cast("string"))
-    return apply_upserts(base, latest_updates(changelog, pattern)).select(
-        "table_name", "tag", "count", "last_tweet_time", "top_lang"
+    return apply_upserts(serving, latest_updates(changelog, pattern))
+
+
+def reconcile_stats(served: DataFrame, recount: DataFrame) -> DataFrame:
+    """Tags whose served row (tag, count, last_tweet_time) differs from a recount, with the first problem that applies."""
+    both = served.select("tag", F.col("count").alias("served_count"), F.col("last_tweet_time").alias("served_time"), F.lit(True).alias("served")).join(
+        recount.select("tag", F.col("count").alias("post_count"), F.col("last_tweet_time").alias("post_time"), F.lit(True).alias("posted")),
+        "tag", "full",
+    )
+    problem = (
+        F.when(F.col("served").isNull(), "missing").when(F.col("posted").isNull(), "extra")
+        .when(~F.col("served_count").eqNullSafe(F.col("post_count")), "count")
+        .when(~F.col("served_time").eqNullSafe(F.col("post_time")), "time")
+    )
+    return both.withColumn("problem", problem).where("problem is not null").select(
+        "tag", "problem", "served_count", "post_count", "served_time", "post_time"
     )
 
 
@@ -95,7 +115,7 @@ def evolve_serving_tables(serving: DataFrame, changelog: DataFrame, pattern: str
     ]
     known = {name for name, _ in layout}
     for f in changelog.schema.fields:
-        if f.name in VALUE_FIELDS and f.name not in known:
+        if f.name not in RECORD_ORIGIN and f.name not in known:
             layout.append((f.name, f.dataType.simpleString()))
             known.add(f.name)
     tables = (
@@ -120,10 +140,10 @@ class ServingTables:
     Each upsert writes the batch's latest row per tag into
     ``{root}/{table}/batch_id={n}``, overwriting only that folder, so a batch
     replayed after a failure rewrites the same rows.  Reading a table takes
-    the newest row per tag over the batches since the table's last snapshot.
-    Writes cost the batch, not the table; :meth:`compact` writes the current
-    rows as a snapshot batch, recorded in ``{root}/_snapshots``, so later reads
-    skip every older batch by partition pruning.
+    the newest row per tag over the table's last snapshot and the batches after
+    it.  Writes cost the batch, not the table; :meth:`compact` writes the current
+    rows to a folder of their own, named after the last batch they cover, so
+    later reads skip every older batch by partition pruning.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -155,34 +175,38 @@ class ServingTables:
         for name in names:
             self.upsert(serving.filter(F.col("table_name") == name).drop("table_name"), name, -1)
 
-    def _snapshot_id(self, table: str) -> int | None:
+    def _covered(self, table: str) -> int | None:
+        """The last batch that the newest complete snapshot of ``table`` covers."""
         try:
-            marks = self.spark.read.parquet(f"{self.root}/_snapshots")
+            marks = self.spark.read.parquet(f"{self.root}/_snapshots/complete")
         except AnalysisException:
             return None
-        row = marks.filter(F.col("table_name") == table).agg(F.max("batch_id")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        return marks.filter(F.col("table_name") == table).agg(F.max("batch_id")).first()[0]
 
-    def compact(self, table: str, batch_id: int) -> None:
-        """Write the current rows of ``table`` as snapshot batch ``batch_id`` (newer than every upsert)."""
-        current = self.read(table).drop("table_name")
-        current.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
-        mark = self.spark.createDataFrame([(table, int(batch_id))], "table_name string, batch_id long")
-        mark.write.mode("append").parquet(f"{self.root}/_snapshots")
+    def _newest(self, table: str) -> DataFrame:
+        """The winning row per tag, with its ``batch_id`` and, if the table has one, its ``_order``."""
+        log = self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+        covered = self._covered(table)
+        if covered is not None:
+            snapshot = self.spark.read.parquet(f"{self.root}/_snapshots/{table}/{covered}")
+            log = log.filter(F.col("batch_id") > covered).unionByName(snapshot, allowMissingColumns=True)
+        values = [c for c in log.columns if c != "tag"]
+        order = F.struct("_order", "batch_id") if "_order" in values else F.col("batch_id")
+        return log.groupBy("tag").agg(F.max_by(F.struct(*values), order).alias("r")).select("tag", "r.*")
+
+    def compact(self, table: str) -> None:
+        """Store the current rows of ``table`` as a snapshot of all batches so far; not to be run during an upsert."""
+        last = self.spark.read.parquet(self.path(table)).agg(F.max("batch_id")).first()[0]
+        if last == self._covered(table):
+            return
+        self._newest(table).write.mode("overwrite").parquet(f"{self.root}/_snapshots/{table}/{last}")
+        mark = self.spark.range(1).select(F.lit(table).alias("table_name"), F.lit(last).cast("long").alias("batch_id"))
+        mark.write.mode("append").parquet(f"{self.root}/_snapshots/complete")
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``: the newest per tag since the last snapshot."""
-        log = self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
-        snapshot = self._snapshot_id(table)
-        if snapshot is not None:
-            log = log.filter(F.col("batch_id") >= F.lit(snapshot))
-        values = [c for c in log.columns if c not in ("tag", "batch_id", "_order")]
-        order = F.struct("_order", "batch_id") if "_order" in log.columns else F.col("batch_id")
-        return (
-            log.groupBy("tag")
-            .agg(F.max_by(F.struct(*values), order).alias("r"))
-            .select(F.lit(table).alias("table_name"), "tag", *[F.col(f"r.{c}").alias(c) for c in values])
-        )
+        """The current rows of ``table``."""
+        rows = self._newest(table).drop("batch_id", "_order")
+        return rows.select(F.lit(table).alias("table_name"), *rows.columns)
 
     def read_many(self, tables: list[str], columns: list[str] | None = None) -> DataFrame:
         frames = [self.read(t) for t in tables]

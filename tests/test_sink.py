@@ -19,9 +19,9 @@ def test_upsert_replay_and_compaction(spark):
     store.upsert(batch, "t", 0)
     want = [("t", "a", 6, "z"), ("t", "b", 1, "y"), ("t", "c", 1, "w")]
     assert rows_of(store.read("t")) == want
-    store.compact("t", 1)
+    store.compact("t")
     assert rows_of(store.read("t")) == want
-    store.upsert(spark.createDataFrame([("b", 2, "v")], SCHEMA), "t", 2)
+    store.upsert(spark.createDataFrame([("b", 2, "v")], SCHEMA), "t", 1)
     assert rows_of(store.read("t")) == [("t", "a", 6, "z"), ("t", "b", 2, "v"), ("t", "c", 1, "w")]
     plan = store.read("t")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "batch_id" in plan
@@ -73,3 +73,23 @@ def test_second_upsert_keeps_added_columns(spark):
 def test_topic_with_a_line_break_does_not_match(spark):
     topics = spark.createDataFrame([("hashtag-stats-a",), ("hashtag-stats-a\n",)], "topic string")
     assert [r[0] for r in topics.select(sink.topic_matches("topic")).collect()] == [True, False]
+
+
+def test_largest_offset_wins_after_compaction(spark):
+    store = ServingTables(spark, tempfile.mkdtemp(prefix="tagstream-serving-"))
+    ordered = SCHEMA + ", place bigint"
+    store.upsert(spark.createDataFrame([("a", 10, "new", 10), ("b", 1, "y", 1)], ordered), "t", 0, order_col="place")
+    store.compact("t")
+    store.upsert(spark.createDataFrame([("a", 5, "old", 5)], ordered), "t", 1, order_col="place")
+    want = [("t", "a", 10, "new"), ("t", "b", 1, "y")]
+    assert rows_of(store.read("t")) == want
+    store.compact("t")
+    assert rows_of(store.read("t")) == want
+
+
+def test_upserts_add_new_fields_and_keep_others(spark):
+    old = spark.createDataFrame([("t", "a", 1, "en"), ("t", "b", 2, "de")], "table_name string, tag string, count bigint, top_lang string")
+    new = spark.createDataFrame([("t", "a", None, 7), ("t", "c", 3, 8)], "table_name string, tag string, count bigint, likes bigint")
+    got = sink.apply_upserts(old, new)
+    assert got.columns == ["table_name", "tag", "count", "top_lang", "likes"]
+    assert rows_of(got) == [("t", "a", None, "en", 7), ("t", "b", 2, "de", None), ("t", "c", 3, None, 8)]
