@@ -153,6 +153,27 @@ def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     )
 
 
+def related_hashtags(posts: DataFrame, most: int = 5) -> DataFrame:
+    """For each tag, the ``most`` tags with the largest share of posts carrying both among those carrying either."""
+    pairs = hashtag_cooccurrence(posts)
+    uses = post_hashtag_pairs(posts).groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
+    similar = (
+        pairs.join(uses.select(F.col("tag").alias("tag_a"), F.col("uses").alias("uses_a")), "tag_a")
+        .join(uses.select(F.col("tag").alias("tag_b"), F.col("uses").alias("uses_b")), "tag_b")
+        .withColumn("similarity", F.col("posts") / (F.col("uses_a") + F.col("uses_b") - F.col("posts")))
+    )
+    both_ways = F.explode(F.array(
+        F.struct(F.col("tag_a").alias("tag"), F.col("tag_b").alias("related_tag")),
+        F.struct(F.col("tag_b").alias("tag"), F.col("tag_a").alias("related_tag")),
+    ))
+    nearest = Window.partitionBy("tag").orderBy(F.desc("similarity"), "related_tag")
+    return (
+        similar.select(both_ways.alias("t"), "posts", "similarity").select("t.*", "posts", "similarity")
+        .withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= most)
+        .select("tag", "rank", "related_tag", "posts", "similarity")
+    )
+
+
 def hashtags_by_lang(posts: DataFrame) -> DataFrame:
     """Posts per (language, tag)."""
     pairs = post_hashtag_pairs(posts, "lang")

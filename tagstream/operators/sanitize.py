@@ -140,12 +140,23 @@ def sanitize_posts(
 
 
 def transform_values(posts: DataFrame, fn) -> DataFrame:
-    """Apply a key-preserving rewrite of post rows, keeping the post columns in order."""
-    out = posts.transform(fn)
+    """Apply the caller's rewrite ``fn`` of post rows; each post keeps its key, ``lang``.
+
+    ``fn`` takes and returns a DataFrame and leaves columns it does not know in place.
+    """
+    out = posts.withColumn("_key", F.col("lang")).transform(fn).withColumn("lang", F.col("_key")).drop("_key")
     keep = [c for c in POST_COLUMNS if c in out.columns]
     return out.select(*keep, *[c for c in out.columns if c not in keep])
 
 
+def without_accounts(posts: DataFrame) -> DataFrame:
+    """Replace every account name after an @ in ``text``, and every mention, by ``user``."""
+    return posts.withColumns({
+        "text": F.regexp_replace("text", "@[A-Za-z0-9_]+", "@user"),
+        "mentions": F.transform("mentions", lambda _: F.lit("user")),
+    })
+
+
 def masked_posts_by_lang(posts: DataFrame, word_list: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
     """Per language: posts, posts changed by each mask mode, and posts where the modes disagree."""
     words = inline_words(word_list, max_inline)

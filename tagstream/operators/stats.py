@@ -310,9 +310,13 @@ def recent_stats_series(
     step = _minutes_us(advance_min)
     slots = size_min // advance_min
     created = parse_created_at("created_at")
-    pairs = post_hashtag_pairs(posts.withColumn("created_ts", created).filter(F.col("created_ts").isNotNull()), "created_ts")
     first_now = start + offset
     last_now = start + dt.timedelta(days=1) - dt.timedelta(minutes=advance_min) + offset
+    # No window of the day reaches further back; this limit is pushed down to the scan.
+    of_day = posts.filter(
+        (F.col("ingest_ts") >= _ts_lit(first_now - dt.timedelta(minutes=size_min + advance_min))) & (F.col("ingest_ts") <= _ts_lit(last_now))
+    )
+    pairs = post_hashtag_pairs(of_day.withColumn("created_ts", created).filter(F.col("created_ts").isNotNull()), "created_ts")
     readings = (
         pairs.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
         .withColumn(
@@ -343,30 +347,56 @@ def with_stream_time(posts: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RA
     return running_max(posts, "seq", "ingest_ts", "stream_time", True, rows_per_range)
 
 
-def hashtag_stats_hopping_late(
+def late_window_counts(
     posts: DataFrame,
     size_min: int = WINDOW_SIZE_MIN,
     advance_min: int = WINDOW_ADVANCE_MIN,
     lateness: dt.timedelta = DEFAULT_LATENESS,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    earlier_us: int | None = None,
 ) -> DataFrame:
-    """Hopping statistics where a row counts in a window only while stream time < start + lateness."""
+    """(window_start, tag, count, last) over rows that came while stream time < start + lateness.
+
+    ``last`` is the (seq, created_at) of the row processed last.  ``earlier_us``
+    is the stream time, in microseconds, reached before the first of ``posts``;
+    results of consecutive parts of a stream then add up to those of the whole.
+    """
     step = _minutes_us(advance_min)
     slots = size_min // advance_min
     timed = with_stream_time(posts.select("seq", "ingest_ts", "created_at", "hashtags"), rows_per_range)
+    if earlier_us is not None:
+        timed = timed.withColumn("stream_time", F.greatest("stream_time", F.timestamp_micros(F.lit(earlier_us))))
     pairs = post_hashtag_pairs(timed, "stream_time")
-    counted = (
+    return (
         pairs.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
         .withColumn("window_start", F.timestamp_micros(F.unix_micros(floor_ts("ingest_ts", step)) - F.col("k") * F.lit(step)))
         .filter(F.col("stream_time") < plus_us("window_start", _us(lateness)))
+        .groupBy("window_start", "tag")
+        .agg(F.count(F.lit(1)).alias("count"), F.max_by(F.struct("seq", "created_at"), "seq").alias("last"))
     )
+
+
+def merged_window_counts(parts: DataFrame, size_min: int = WINDOW_SIZE_MIN) -> DataFrame:
+    """Window statistics from the :func:`late_window_counts` of one or more parts of a stream."""
     return (
-        stats_by(counted, ["window_start", "tag"])
+        parts.groupBy("window_start", "tag")
+        .agg(F.sum("count").alias("count"), F.max_by("last.created_at", "last.seq").alias("last_tweet_time"))
         .withColumn("window_end", plus_us("window_start", _minutes_us(size_min)))
         .select(*WINDOW_STATS_COLUMNS)
     )
 
 
+def hashtag_stats_hopping_late(
+    posts: DataFrame,
+    size_min: int = WINDOW_SIZE_MIN,
+    advance_min: int = WINDOW_ADVANCE_MIN,
+    lateness: dt.timedelta = DEFAULT_LATENESS,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> DataFrame:
+    """Hopping statistics where a row counts in a window only while stream time < start + lateness."""
+    return merged_window_counts(late_window_counts(posts, size_min, advance_min, lateness, rows_per_range), size_min)
+
+
 def late_posts_dropped(
     posts: DataFrame,
     size_min: int = WINDOW_SIZE_MIN,

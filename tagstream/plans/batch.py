@@ -27,6 +27,8 @@ from tagstream.sources.tables import (
 RECENT_NOW = "2025-06-02T12:00:30Z"
 # The UTC day covered by the daily reports.
 REPORT_DAY = "2025-06-02"
+# When the statistics records got their second new field.
+SECOND_RELEASE = "2025-06-02T12:00:00Z"
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,6 +250,15 @@ def publish_posts_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.publish_posts_report(written.withColumn("lang", F.coalesce(F.col("lang"), F.lit(""))))
 
 
+def redact_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posts without account names."""
+    return sanitize.transform_values(_posts(spark, tables_dir), sanitize.without_accounts)
+
+
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.related_hashtags(_posts(spark, tables_dir))
+
+
 # ---- sink --------------------------------------------------------------------
 
 def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,6 +276,31 @@ def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.upsert_stats(read_serving_stats(spark, tables_dir), read_stats_changelog(spark, tables_dir))
 
 
+def reconcile_longterm_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags whose served all-time statistics differ from a recount of the posts."""
+    served = upsert_stats(spark, tables_dir).filter(F.col("table_name") == schemas.LONGTERM_TABLE)
+    return sink.reconcile_stats(served, stats.hashtag_stats_longterm(_posts(spark, tables_dir)))
+
+
+def upsert_new_stats_fields(spark: SparkSession, tables_dir: str, second_release: str = SECOND_RELEASE) -> DataFrame:
+    """The serving tables after two releases of the long-term statistics that each bring a new field.
+
+    The first, over the posts before ``second_release``, adds ``langs``; the second, for
+    tags used since then, adds ``first_tweet_time``.
+    """
+    pairs = stats.post_hashtag_pairs(_posts(spark, tables_dir), "lang")
+    since = F.lit(second_release).cast("timestamp")
+    fields = [
+        F.lit(schemas.LONGTERM_TABLE).alias("table_name"), F.count(F.lit(1)).alias("count"),
+        F.max_by("created_at", "seq").alias("last_tweet_time"), F.countDistinct("lang").alias("langs"),
+    ]
+    first = pairs.filter(F.col("ingest_ts") < since).groupBy("tag").agg(*fields)
+    second = pairs.groupBy("tag").agg(
+        *fields, F.min_by("created_at", "seq").alias("first_tweet_time"), F.max("ingest_ts").alias("used")
+    ).filter(F.col("used") >= since).drop("used")
+    return sink.apply_upserts(sink.apply_upserts(read_serving_stats(spark, tables_dir), first), second)
+
+
 def evolve_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_defaults(spark)
     return sink.evolve_serving_tables(read_serving_stats(spark, tables_dir), read_stats_changelog(spark, tables_dir))

@@ -406,26 +406,39 @@ def run_changelog_publisher(
     return _start(writer, checkpoint, available_now, None)
 
 
-def windowed_stats_stream(
-    posts: DataFrame,
-    size_min: int = stats.WINDOW_SIZE_MIN,
-    advance_min: int = stats.WINDOW_ADVANCE_MIN,
-    lateness: str = "1435 minutes",
-) -> DataFrame:
-    """Hopping statistics as a streaming aggregation with bounded lateness.
+def run_hopping_stream(
+    spark: SparkSession,
+    posts_in: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Hopping statistics as a stream that drops rows arriving a day after their window began.
 
-    The watermark trails the largest ingest_ts seen by ``lateness``; a window
-    stops taking rows, and its state is dropped, once the watermark passes
-    its end.  1435 minutes past the end is 24 h past the start of a 5-minute
-    window.
+    Lateness is decided row by row, so the result does not depend on how the
+    stream is cut into micro-batches.  Each batch stores its own counts, which
+    :func:`read_hopping_stats` adds up, and the stream time reached; that one
+    number is all that a later batch needs.
     """
-    pairs = stats.post_hashtag_pairs(posts.withWatermark("ingest_ts", lateness))
-    win = F.window("ingest_ts", f"{size_min} minutes", f"{advance_min} minutes")
-    return (
-        pairs.groupBy(win.alias("w"), "tag")
-        .agg(F.count(F.lit(1)).alias("count"), F.max_by("created_at", "seq").alias("last_tweet_time"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *stats.STATS_COLUMNS)
-    )
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if batch_id > 0:
+            clock = batch.sparkSession.read.schema("stream_us long").parquet(f"{out}/clock/batch_id={batch_id - 1}")
+            earlier = clock.first()["stream_us"]
+        _write_batch(stats.late_window_counts(batch, earlier_us=earlier), f"{out}/windows", batch_id)
+        reached = F.greatest(F.max(F.unix_micros("ingest_ts")), F.lit(earlier).cast("long"))
+        _write_batch(batch.agg(reached.alias("stream_us")), f"{out}/clock", batch_id)
+
+    posts = read_post_stream(spark, posts_in, max_files_per_trigger)
+    return _start(posts.writeStream.foreachBatch(count), checkpoint, available_now, processing_time)
+
+
+def read_hopping_stats(spark: SparkSession, out: str) -> DataFrame:
+    """The statistics that :func:`run_hopping_stream` has written to ``out`` so far."""
+    return stats.merged_window_counts(spark.read.parquet(f"{out}/windows"))
 
 
 # ---- consumers -------------------------------------------------------------------
@@ -468,10 +481,12 @@ def deduplicate_post_stream(posts: DataFrame) -> DataFrame:
 
 # ---- the statistics sink --------------------------------------------------------------
 
-def read_changelog_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Statistics changelog records (all topics) as a stream of their files."""
+def read_changelog_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int = 1, schema: T.StructType = schemas.STATS_CHANGELOG
+) -> DataFrame:
+    """Statistics changelog records (all topics) as a stream of their files; ``schema`` may hold further fields."""
     return (
-        spark.readStream.schema(schemas.STATS_CHANGELOG)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
@@ -485,10 +500,10 @@ def sink_batch(records: DataFrame, batch_id: int, store: ServingTables, pattern:
     record with the largest offset wins.  A table is created by its first
     upsert, and a field the records carry is added to the table's layout.
     """
-    from tagstream.operators.sink import topic_matches
+    from tagstream.operators.sink import RECORD_ORIGIN, topic_matches
 
     routed = records.filter(topic_matches("topic", pattern) & F.col("tag").isNotNull()).select(
-        "topic", "tag", "count", "last_tweet_time", "top_lang",
+        "topic", *[c for c in records.columns if c not in RECORD_ORIGIN],
         F.struct("topic_offset", "topic_partition").alias("__order"),
     ).persist()
     try:

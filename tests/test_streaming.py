@@ -132,16 +132,12 @@ def test_windowed_stream_keeps_in_time_rows(spark):
         os.makedirs(f"{root}/in", exist_ok=True)
         os.replace(f"{root}/stage{i}/{f}", f"{root}/in/{i}.parquet")
         os.utime(f"{root}/in/{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-    q = (
-        jobs.windowed_stats_stream(jobs.read_post_stream(spark, f"{root}/in"))
-        .writeStream.outputMode("update").format("memory").queryName("hopping_late_test")
-        .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
-    )
-    _run(q)
-    got = spark.sql("SELECT window_start, tag, max(count) AS c FROM hopping_late_test GROUP BY 1, 2").collect()
-    counts = {(r["window_start"], r["tag"]): r["c"] for r in got}
-    assert counts[(dt.datetime(2025, 6, 2, 11, 57), "a")] == 2
-    assert not any(tag == "a" and c > 2 for (_, tag), c in counts.items())
+    _run(jobs.run_hopping_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ck"))
+    got = jobs.read_hopping_stats(spark, f"{root}/out")
+    counts = {(r["window_start"], r["tag"]): r["count"] for r in got.collect()}
+    assert counts[(dt.datetime(2025, 6, 2, 11, 57), "a")] == 1
+    assert len(counts) == 10
+    assert rows_of(got) == rows_of(stats.hashtag_stats_hopping_late(df))
 
 
 def test_ingest_stream_resumes(spark, tables_dir):
