@@ -7,15 +7,23 @@ probability d / (n + d) for n occurrences of d distinct bytes (method C), and
 leaves out the bytes that the longer context would have predicted.  Below the
 empty context all bytes left are equally likely.  Byte 0xFF, which no UTF-8 text
 contains, stands for the end of a text and fills the context at its beginning.
+
+The trie holds every string of the training texts and is spread over the cluster
+by the last ``SHORT`` bytes of the context, so that all longer contexts a
+prediction can need lie in one part.  Shorter contexts, at most 256 ** SHORT
+strings, are known to every part.  Each distinct string of the corpus is priced
+once; texts then look up the frequent prices in memory and join the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +31,16 @@ from tagstream.llm.shared import written
 from tagstream.llm.textarrays import TextSlice, split_words, text_slices
 
 ORDER = 5
-#: Capacity of the trie: the most frequent strings of ORDER + 1 bytes are kept.
-MAX_STRINGS = 1_000_000
-#: The counts of this many frequent words go to every task; those of all others are joined.
-COMMON_WORDS = 200_000
+#: Strings of up to this many bytes are known to every part of the trie.
+SHORT = 3
+#: About this many strings make one part of the trie.
+PART_STRINGS = 50_000
+#: At most this many prices, those used most, go to every task; all others are joined.
+COMMON_PRICES = 1 << 20
+#: Set in the keys of words, to tell them from strings of bytes.
+WORD_KEY = np.uint64(1 << 63)
 #: Stands for the end of a text among the words.
-END_WORD = np.uint64(0xE0D)
+END_WORD = WORD_KEY | np.uint64(0xE0D)
 
 
 def _low(codes: np.ndarray, n_bytes: int) -> np.ndarray:
@@ -67,36 +79,28 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class ByteModel:
-    """The context trie, one level for each context length, with a table for the strings it knows."""
+    """Levels of the context trie, one for each context length, from ``strings`` that end with their context and byte.
+
+    ``shorter`` is a model of the first levels, if those are known already.
+    """
 
-    def __init__(self, strings: np.ndarray, counts: np.ndarray) -> None:
-        self.levels: list[Level] = []
-        for order in range(ORDER + 1):
+    def __init__(self, strings: np.ndarray, counts: np.ndarray, orders: int = ORDER + 1, shorter: ByteModel | None = None) -> None:
+        self.levels: list[Level] = list(shorter.levels) if shorter else []
+        for order in range(len(self.levels), orders):
             keys, at = np.unique(_low(strings, order + 1), return_inverse=True)
             sums = np.bincount(at, counts, len(keys))
             contexts, of = np.unique(keys >> np.uint64(8), return_inverse=True)
-            shorter = np.zeros(len(keys))
+            below = np.zeros(len(keys))
             if order and len(keys):
-                below = self.levels[-1]
-                shorter = below.counts[np.searchsorted(below.strings, _low(keys, order))]
-            self.levels.append(Level(keys, sums, contexts, np.bincount(of, sums), np.bincount(of), np.bincount(of, shorter)))
-        known = self.levels[-1].strings
-        self.bits = max(1, int(len(known)).bit_length() + 2)
-        slots = self._slot(known)
-        self.slot_code, self.slot_score = np.full(1 << self.bits, 2**64 - 1, np.uint64), np.zeros(1 << self.bits, np.float32)
-        self.slot_code[slots] = known
-        kept = self.slot_code[slots] == known
-        self.slot_score[slots[kept]] = self.predict(known[kept])
-
-    def _slot(self, codes: np.ndarray) -> np.ndarray:
-        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
+                last = self.levels[-1]
+                below = last.counts[np.searchsorted(last.strings, _low(keys, order))]
+            self.levels.append(Level(keys, sums, contexts, np.bincount(of, sums), np.bincount(of), np.bincount(of, below)))
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         """log10 of the probability of each last byte after the bytes before it."""
         score = np.zeros(len(codes))
         todo, out_n, out_d = np.arange(len(codes)), np.zeros(len(codes)), np.zeros(len(codes))
-        for order in range(ORDER, -1, -1):
-            level = self.levels[order]
+        for order, level in reversed(list(enumerate(self.levels))):
             if not len(level.strings) or not len(todo):
                 continue
             at, known = _find(level.contexts, _low(codes[todo] >> np.uint64(8), order))
@@ -111,35 +115,89 @@ class ByteModel:
         score[todo] -= np.log10(256 - out_d[todo])
         return score
 
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """Like ``predict``, from the table where it has the string."""
-        slots = self._slot(codes)
-        out = self.slot_score[slots].astype(np.float64)
-        rest = np.flatnonzero(self.slot_code[slots] != codes)
-        out[rest] = self.predict(codes[rest])
-        return out
+
+class PriceTable:
+    """Prices by key, in a table that most lookups read once."""
+
+    def __init__(self, keys: np.ndarray, prices: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.prices = keys[order], prices[order]
+        self.bits = len(keys).bit_length() + 1
+        self.slot_key, self.slot_price = np.full(1 << self.bits, 2**64 - 1, np.uint64), np.zeros(1 << self.bits)
+        slots = self._slot(self.keys)
+        self.slot_key[slots], self.slot_price[slots] = self.keys, self.prices
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The price of each key, 0 if it has none here, and whether it has one."""
+        slots = self._slot(keys)
+        known = self.slot_key[slots] == keys
+        price = np.where(known, self.slot_price[slots], 0.0)
+        rest = np.flatnonzero(~known)
+        if len(rest) and len(self.keys):
+            at, found = _find(self.keys, keys[rest])
+            price[rest[found]], known[rest[found]] = self.prices[at[found]], True
+        return price, known
+
+
+def _words(text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the key of every word and every end of a text."""
+    words = split_words(text)
+    row = np.repeat(np.arange(text.rows), np.diff(words.rows))
+    return np.concatenate([row, np.arange(text.rows)]), np.concatenate([words.hashes | WORD_KEY, np.full(text.rows, END_WORD)])
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """(is_word, key, n): how often each word and each string of ORDER + 1 bytes occurs in ``docs`` (text)."""
+    """(key, n, uses) for each word and each string of ORDER + 1 bytes in ``docs`` (text, learned).
+
+    ``uses`` counts all its occurrences, ``n`` those in rows to learn from.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: tuple[list, list] = ([], [])
-            for text in text_slices(batch.column(0), slice_bytes=16 << 20):
-                found[0].append(np.unique(byte_strings(text)[1], return_counts=True))
-                ends = np.full(text.rows, END_WORD)
-                found[1].append(np.unique(np.concatenate([split_words(text).hashes, ends]), return_counts=True))
-            for is_word, parts in enumerate(found):
-                if parts:
-                    keys, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                    n = np.bincount(at, np.concatenate([p[1] for p in parts])).astype(np.int64)
-                    yield pa.record_batch({"is_word": pa.array(np.full(len(keys), bool(is_word))), "key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
+            for learned in (True, False):
+                rows = batch.filter(pc.equal(batch.column(1), learned))
+                for text in text_slices(rows.column(0), slice_bytes=16 << 20):
+                    for found in (byte_strings(text)[1], _words(text)[1]):
+                        keys, uses = np.unique(found, return_counts=True)
+                        yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(uses * learned), "uses": pa.array(uses)})
+
+    found = docs.select("text", "learned").mapInArrow(run, "key long, n long, uses long")
+    return found.groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+
+def string_prices(strings: DataFrame) -> DataFrame:
+    """(key, uses, price) of ``strings`` (key, n, uses); the price is log10 of the chance of the last byte after the others."""
+    last_bytes = F.col("key").bitwiseAND((1 << (8 * SHORT)) - 1)
+    short = strings.where("n > 0").groupBy(last_bytes.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    shorter = ByteModel(short.column("key").to_numpy().view(np.uint64), short.column("n").to_numpy(), SHORT)
+    shared = strings.sparkSession.sparkContext.broadcast(shorter)
+    parts = math.ceil(strings.count() / PART_STRINGS) or 1
+    context = F.shiftright("key", 8).bitwiseAND((1 << (8 * SHORT)) - 1)
+
+    def run(part: pa.Table) -> pa.Table:
+        keys, n = part.column("key").to_numpy().view(np.uint64), part.column("n").to_numpy()
+        model = ByteModel(keys[n > 0], n[n > 0], shorter=shared.value)
+        return pa.table({"key": part.column("key"), "uses": part.column("uses"), "price": model.predict(keys)})
 
-    return docs.select("text").mapInArrow(run, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+    return strings.groupBy(F.pmod(F.xxhash64(context), F.lit(parts)).alias("part")).applyInArrow(run, "key long, uses long, price double")
 
 
-def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
+def most_used(prices: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``prices`` with the most uses, ``limit`` at most; of rows used about equally often all or none."""
+    size = F.floor(F.log2("uses") * 16)
+    kept, least = 0, None
+    for use, rows in sorted(prices.groupBy(size.alias("size")).count().collect(), reverse=True):
+        kept += rows
+        if kept > limit:
+            break
+        least = use
+    return prices.where(size >= F.lit(least))
+
+
+def language_scores(docs: DataFrame, learn: Column, common_prices: int = COMMON_PRICES) -> DataFrame:
     """(doc_id, learned, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs`` (doc_id, text, ...).
 
     The model learns from the rows where ``learn`` holds; A-Z are lower-cased.
@@ -147,51 +205,54 @@ def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
     ``base_score`` is that of its words and its end when each is drawn by itself,
     with 0.1 added to every count.  Null texts count as empty.  Repeated rows are
     scored and learned each.  Without a row to learn from, all bytes are equally
-    likely.  Other columns are ignored.
+    likely.  Other columns are ignored.  ``common_prices`` changes the memory of a
+    task, not the result.
     """
-    counts = written(corpus_counts(docs.where(learn)), "corpus-counts")
-    words = counts.where("is_word")
-    n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.where("not is_word").orderBy(F.desc("n"), "key").limit(MAX_STRINGS).select("key", "n").toArrow()
-    model = ByteModel(top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy())
-    top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toArrow()
-    order = np.argsort(keys := top.column("key").to_numpy().view(np.uint64))
-    common, common_n = keys[order], top.column("n").to_numpy()[order]
-    below = np.log10(n_train + 0.1 * (n_distinct + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((model, common, np.log10(common_n + 0.1) - below))
+    docs = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), "text")
+    counts = written(corpus_counts(docs), "corpus-counts")
+    words = counts.where("key < 0")
+    n_train, n_distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    below = math.log10(n_train + 0.1 * (n_distinct + 1))
+    word_prices = words.select("key", "uses", (F.log10(F.col("n") + 0.1) - below).alias("price"))
+    prices = written(string_prices(counts.where("key >= 0")).union(word_prices), "prices")
+    # Words that the training texts have are priced above this.
+    unknown = math.log10(0.5) - below
+    common = most_used(prices, common_prices).select("key", "price").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(PriceTable(common.column("key").to_numpy().view(np.uint64), common.column("price").to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, common_score = shared.value
         for batch in batches:
             for text in text_slices(batch.column(2)):
-                owner, codes = byte_strings(text)
-                words = split_words(text)
-                tokens = np.concatenate([words.hashes, np.full(text.rows, END_WORD)])
-                row = np.concatenate([np.repeat(np.arange(text.rows), np.diff(words.rows)), np.arange(text.rows)])
-                at, known = _find(common, tokens) if len(common) else (row, np.zeros(len(row), bool))
-                rest = np.flatnonzero(~known)
-                rest = rest[np.argsort(row[rest], kind="stable")]
-                begins = np.concatenate([[0], np.cumsum(np.bincount(row[rest], minlength=text.rows))])
+                (row, codes), (word_row, words) = byte_strings(text), _words(text)
+                (price, found), (word_price, word_found) = shared.value.find(codes), shared.value.find(words)
+                rare_row = np.concatenate([row[~found], word_row[~word_found]])
+                rare = np.concatenate([codes[~found], words[~word_found]])[np.argsort(rare_row, kind="stable")]
+                begins = np.concatenate([[0], np.cumsum(np.bincount(rare_row, minlength=text.rows))])
                 part = batch.slice(text.first_row, text.rows)
                 yield pa.record_batch({
                     "doc_id": part.column(0), "learned": part.column(1),
-                    "n_tokens": pa.array(np.diff(words.rows) + 1),
-                    "n_common": pa.array(np.bincount(row[known], minlength=text.rows)),
-                    "common_score": pa.array(np.bincount(row[known], common_score[at[known]], text.rows)),
-                    "score": pa.array(np.bincount(owner, model.score(codes), text.rows)),
-                    "rare": pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(tokens[rest].view(np.int64))),
+                    "n_tokens": pa.array(np.bincount(word_row, minlength=text.rows)),
+                    "n_known": pa.array(np.bincount(word_row[word_found & (word_price > unknown)], minlength=text.rows)),
+                    "base_score": pa.array(np.bincount(word_row, word_price, text.rows)),
+                    "score": pa.array(np.bincount(row, price, text.rows)),
+                    "rare": pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(rare.view(np.int64))),
                 })
 
-    scored = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, learned boolean, n_tokens long, n_common long, "
-        "common_score double, score double, rare array<long>"
+    scored = docs.mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, learned boolean, n_tokens long, n_known long, "
+        "base_score double, score double, rare array<long>"
     )
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "language-scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left").groupBy("row").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(below)).alias("rare_score")
+    is_word = F.col("key") < 0
+    rare = scored.select("row", F.explode("rare").alias("key")).join(prices.select("key", "price"), "key").groupBy("row").agg(
+        F.count_if(is_word & (F.col("price") > unknown)).alias("rare_known"),
+        F.sum(F.when(is_word, F.col("price"))).alias("rare_base"), F.sum(F.when(~is_word, F.col("price"))).alias("rare_score"),
     )
+
+    def whole(common: str, rest: str) -> Column:
+        return (F.col(common) + F.coalesce(rest, F.lit(0))).alias(common)
+
     return scored.join(rare, "row", "left").select(
-        "doc_id", "learned", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
+        "doc_id", "learned", "n_tokens", whole("n_known", "rare_known"), F.lit(n_train).cast("long").alias("train_tokens"),
+        whole("base_score", "rare_base"), whole("score", "rare_score"),
     )

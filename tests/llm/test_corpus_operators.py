@@ -114,9 +114,35 @@ def test_byte_model_is_a_distribution(docs):
     for context in [*(codes[:12] >> np.uint64(8)), np.uint64(0x61626163), np.uint64(0x0102FF61)]:
         chances = 10 ** model.predict((context << np.uint64(8)) | np.arange(256, dtype=np.uint64))
         assert chances.sum() == pytest.approx(1)
-    rows = language_scores(docs, F.col("doc_id") < 30).collect()
-    assert len(rows) == docs.count() and all(r.score < 0 for r in rows)
-    assert {r.n_tokens for r in rows if r.doc_id in (40, 41, 42)} == {1}
+
+
+@pytest.mark.parametrize("common_prices", [0, 500, 1 << 20])
+def test_language_scores_equal_one_whole_model(docs, common_prices, monkeypatch):
+    import pyarrow as pa
+
+    # Many small parts of the trie, as in a large corpus.
+    monkeypatch.setattr("tagstream.llm.language_model.PART_STRINGS", 100)
+    table = docs.select("doc_id", "text").toPandas()
+    learned = table.doc_id < 30
+    _, codes = byte_strings(next(text_slices(pa.array(table.text[learned], pa.string()))))
+    model = ByteModel(*np.unique(codes, return_counts=True))
+    rows, every = byte_strings(next(text_slices(pa.array(table.text, pa.string()))))
+    scores = np.bincount(rows, model.predict(every))
+    tokens = [[*(t or "").lower().split(), None] for t in table.text]
+    count = Counter(t for own, learn in zip(tokens, learned) if learn for t in own)
+    below = sum(count.values()) + 0.1 * (len(count) + 1)
+    bases = [sum(np.log10((count[t] + 0.1) / below) for t in own) for own in tokens]
+    known = [sum(t in count for t in own) for own in tokens]
+    found = language_scores(docs, F.col("doc_id") < 30, common_prices).collect()
+    assert {r.train_tokens for r in found} == {sum(count.values())}
+    found = sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 5), round(r.score, 5)) for r in found)
+    assert found == sorted((i, len(t), k, round(b, 5), round(s, 5)) for i, t, k, b, s in zip(table.doc_id, tokens, known, bases, scores))
+
+
+def test_language_scores_without_training_texts(docs):
+    rows = language_scores(docs, F.lit(None).cast("boolean")).collect()
+    assert [r.score for r in rows if r.doc_id in (40, 41)] == pytest.approx([-np.log10(256)] * 2)
+    assert {(r.n_known, r.train_tokens) for r in rows} == {(0, 0)} and language_scores(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_search_equals_all_products(spark):
