@@ -73,13 +73,17 @@ def feature_shares(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def fit(shares: np.ndarray, good: np.ndarray, steps: int = 400, decay: float = 1e-3, seed: int = 5) -> np.ndarray:
     """Weights that minimise the logistic loss on score differences of random good and bad documents."""
-    scale = shares.std(axis=0) + 1e-3
-    x = shares / scale
+    # Features that no document has keep the weight 0.
+    used = np.flatnonzero(shares.any(axis=0))
+    x = shares[:, used]
+    scale = x.std(axis=0) + 1e-3
+    x /= scale
     rng = np.random.default_rng(seed)
     winners = rng.choice(np.flatnonzero(good), FIT_PAIRS)
     losers = rng.choice(np.flatnonzero(~good), FIT_PAIRS)
     weights = ahead = np.zeros(x.shape[1], np.float32)
-    rate = 4 / max(np.linalg.norm(x - x.mean(axis=0), 2) ** 2 / len(x) * 4, 1e-6)
+    mean = x.mean(axis=0)
+    rate = 1 / max(float(np.linalg.eigvalsh(x.T @ x / len(x) - np.outer(mean, mean))[-1]), 1e-6)
     for step in range(steps):
         score = x @ ahead
         miss = 1 / (1 + np.exp(np.clip(score[winners] - score[losers], -50, 50)))
@@ -87,7 +91,9 @@ def fit(shares: np.ndarray, good: np.ndarray, steps: int = 400, decay: float = 1
         after = ahead + rate * ((pull / FIT_PAIRS).astype(np.float32) @ x - decay * ahead)
         ahead = after + step / (step + 3) * (after - weights)
         weights = after
-    return weights / scale
+    out = np.zeros(shares.shape[1], np.float32)
+    out[used] = weights / scale
+    return out
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, reject_good: float = 0.002) -> DataFrame:
@@ -115,7 +121,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, reject_good: float = 0.00
     good = fitted.column("quality").to_numpy() == 1
     if good.all() or not good.any():
         return docs.withColumn("score", F.lit(ACCEPTED))
-    weights = fit(np.frombuffer(b"".join(fitted.column("shares").to_pylist()), np.float32).reshape(len(good), -1), good)
+    weights = fit(np.stack([np.frombuffer(x.as_buffer(), np.float32) for x in fitted.column("shares")]), good)
+    del fitted
 
     @F.pandas_udf("double")
     def raw_score(texts: pd.Series) -> pd.Series:
