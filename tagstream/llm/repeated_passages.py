@@ -8,8 +8,9 @@ within its first SPACING words.
 
 Retained suffixes that begin with the same words in two documents mark a shared
 stretch.  The words before the stretch and behind it are sorted together with
-those of all documents that share its edge; the neighbours in that order have the
-longest match, and the stretch is extended by it to the left and to the right.
+those of all documents that share its edge; the nearest other documents in that
+order have the longest match, and the stretch is extended by it to the left and to
+the right.
 """
 
 from __future__ import annotations
@@ -95,36 +96,54 @@ def _edges(marked: DataFrame, prefix: int) -> DataFrame:
     return marked.mapInArrow(run, "doc_id long, first int, last int, is_left boolean, key long, around binary, own boolean")
 
 
+def _least_of_run(match: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """The smallest ``match`` since the row's run began; ``run`` numbers the runs from 0."""
+    # Each run lies below all values of the one before, so the running minimum begins anew.
+    below = run * (SPACING + 1)
+    return np.minimum.accumulate(match - below) + below
+
+
 def _extensions(edges: DataFrame) -> DataFrame:
-    """For the edges that are a stretch's own: how many words a neighbour in sorted order shares."""
+    """For the edges that are a stretch's own: how many words the nearest other document in sorted order shares.
 
-    def longest(table: pa.Table) -> np.ndarray:
-        """Words shared by each row and the next; 0 for the last."""
+    A document that repeats a passage has several rows next to each other, a run.
+    What a row shares with a document beyond its run is the least that any two
+    neighbours on the way there share.
+    """
+    same_run = ("is_left", "key", "doc_id")
+
+    def longest(table: pa.Table, before: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row: words shared with the row before, the number of its run, and words shared with another document."""
         around = table.column("around").to_pylist()
         words = np.frombuffer(b"".join(x.ljust(4 * SPACING, b"\0") for x in around), ">u4").reshape(-1, SPACING)
         length = np.array([len(x) // 4 for x in around])
-        same = np.ones(len(words) - 1, bool)
-        for name in ("is_left", "key"):
-            column = table.column(name).to_numpy()
-            same &= column[1:] == column[:-1]
-        ids = table.column("doc_id").to_numpy()
+        side, key, ids = ((x := table.column(c).to_numpy())[1:] == x[:-1] for c in same_run)
         equal = np.cumprod(words[1:] == words[:-1], axis=1).sum(axis=1)
-        equal = np.minimum(equal, np.minimum(length[1:], length[:-1])) * (same & (ids[1:] != ids[:-1]))
-        return np.append(equal, 0)
+        equal = np.minimum(equal, np.minimum(length[1:], length[:-1])) * (side & key)
+        run = np.append(0, np.cumsum(~(side & key & ids)))
+        with_last = np.append(before, equal)
+        with_next = np.append(equal, 0)
+        after = _least_of_run(with_next[::-1], run[-1] - run[::-1])[::-1]
+        return with_last, run, np.maximum(_least_of_run(with_last, run), after)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, before = None, 0
+        held, before = [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            with_next = longest(table)
-            best = np.maximum(with_next, np.append(before, with_next[:-1]))
-            yield from result(table.slice(0, table.num_rows - 1), best[:-1])
-            # The last row also has a neighbour in the next batch.
-            held, before = table.slice(table.num_rows - 1).to_batches()[0], best[-1]
-        if held is not None:
-            yield from result(pa.Table.from_batches([held]), np.array([before]))
+            goes_on = held and all((batch.column(c).to_numpy(zero_copy_only=False) == held[-1].column(c)[-1].as_py()).all() for c in same_run)
+            held.append(batch)
+            if goes_on:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
+            with_last, runs, best = longest(table, before)
+            # The last run may go on in the next batch, or have its nearest document there.
+            cut = int(np.searchsorted(runs, runs[-1]))
+            yield from result(table.slice(0, cut), best[:cut])
+            held, before = table.slice(cut).to_batches(), with_last[cut]
+        if held:
+            table = pa.Table.from_batches(held).combine_chunks()
+            yield from result(table, longest(table, before)[2])
 
     def result(table: pa.Table, best: np.ndarray) -> list[pa.RecordBatch]:
         more = table.select(["doc_id", "first", "last", "is_left"]).append_column("more", pa.array(best.astype(np.int32)))

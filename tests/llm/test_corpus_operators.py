@@ -56,7 +56,7 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_passages_cover_what_documents_share(docs):
+def assert_passages_cover_what_documents_share(docs):
     words, where = texts(docs), {}
     for i, w in words.items():
         for j in range(len(w) - 49):
@@ -66,6 +66,25 @@ def test_passages_cover_what_documents_share(docs):
     assert found == shared
 
 
+def test_passages_cover_what_documents_share(docs):
+    assert_passages_cover_what_documents_share(docs)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 10_000])
+def test_passages_that_a_document_repeats(spark, batch_rows):
+    rows = []
+    for case, (times, length) in enumerate([(3, 50), (3, 60), (9, 100)]):
+        passage = prose(400 + case, length)
+        often = [w for i in range(times) for w in [*prose(500 + 10 * case + i, 45), *passage]]
+        rows += [(2 * case, " ".join(often)), (2 * case + 1, " ".join([*prose(600 + case, 40), *passage, *prose(700 + case, 40)]))]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        assert_passages_cover_what_documents_share(spark.createDataFrame(rows, "doc_id long, text string"))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_contamination_equals_search(spark, docs):
     items = [(1, " ".join(prose(2, 60)[5:30])), (2, "ONE"), (3, None), (4, "!"), (None, "one")]
     bench = spark.createDataFrame(items, "item_id long, text string")
