@@ -28,9 +28,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id; rows without an id come last.
+
+    Ids may be missing or repeat, so each distinct row of id and text is grouped under a key of its own.
+    """
+    numbered = docs.dropDuplicates(["doc_id", "text"]).withColumn("row_key", F.monotonically_increasing_id())
+    numbered = written(numbered, "distinct-documents")
+    groups = near_duplicate_groups(numbered.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key")).alias("place")
+    placed = numbered.select("row_key", place).join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    kept = placed.groupBy("component_id").agg(F.min_by("row_key", "place").alias("row_key"))
+    return numbered.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
