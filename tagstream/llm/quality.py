@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tagstream.llm.shared import written
 from tagstream.llm.textarrays import TextSlice, split_words, text_slices
 
-#: At most this many labelled documents, chosen by a hash of their ids, are used to fit the weights.
+#: At most this many labelled documents fit the weights: up to half of it good ones, and up to half bad ones.
 FIT_DOCUMENTS = 6000
 FIT_PAIRS = 60_000
 #: Documents that score this or more are accepted.
@@ -100,14 +100,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, reject_good: float = 0.00
     """Add ``score`` (0 to 1) to ``docs`` (doc_id, text, ...); ACCEPTED is reached by good documents.
 
     ``labels`` has doc_id and quality (1 good, 0 bad) of the documents to learn
-    from; null ids or qualities are ignored.  Up to FIT_DOCUMENTS of them fit the
-    weights; all of them set the threshold, which ``reject_good`` of the good ones
-    miss.  Only the text is scored, as a whole; null counts as empty.  Without
+    from; null ids or qualities are ignored.  Of those in
+    ``docs``, up to FIT_DOCUMENTS / 2 of each kind fit the weights; all of them set
+    the threshold, which ``reject_good`` of the good ones miss.  Only the text is scored, as a whole; null counts as empty.  Without
     labelled documents of both kinds every document gets ACCEPTED.  An input column
     ``score`` is replaced.
     """
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
+    present = written(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "present-labels")
+    good, bad = (
+        present.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS // 2) for kind in ("quality = 1", "quality <> 1")
+    )
+    chosen = good.union(bad)
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

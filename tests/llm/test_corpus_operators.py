@@ -125,6 +125,18 @@ def test_quality_learns_held_out_documents(spark):
     assert {r.score for r in quality_scores(table.drop("quality"), table.limit(0)).collect()} == {ACCEPTED}
 
 
+def test_quality_learns_from_few_bad_labels(spark, monkeypatch):
+    monkeypatch.setattr("tagstream.llm.quality.FIT_DOCUMENTS", 40)
+    good = [(i, " ".join(prose(i, 40)) + ".", 1) for i in range(300)]
+    bad = [(1000 + i, " | ".join(prose(i, 40)), 0) for i in range(3)]
+    table = spark.createDataFrame([*good, *bad], "doc_id long, text string, quality int")
+    # Most labels belong to documents that are not there.
+    labels = table.select("doc_id", "quality").union(spark.range(5000, 9000).selectExpr("id", "1"))
+    rows = quality_scores(table.drop("quality"), labels).collect()
+    assert {r.doc_id for r in rows if r.score < ACCEPTED} >= {1000, 1001, 1002}
+    assert sum(r.score >= ACCEPTED for r in rows) >= 0.95 * len(good)
+
+
 def test_byte_model_is_a_distribution(docs):
     import pyarrow as pa
 
