@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm.contamination import contamination
+from tagstream.llm.contamination import benchmark_copies
 from tagstream.llm.near_duplicates import near_duplicate_groups
 from tagstream.llm.quality import ACCEPTED, quality_scores
 from tagstream.llm.queries import word_count
@@ -42,10 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without any window of a benchmark item."""
-    found = contamination(docs, read_table(spark, tables, "benchmark")).where("n_hit > 0")
+    """Documents without a full window of a benchmark item, and that do not mostly consist of a shorter one."""
+    found = benchmark_copies(docs, read_table(spark, tables, "benchmark"))
     key = F.xxhash64("doc_id", "text")
-    return docs.withColumn("text_key", key).join(found.select("text_key"), "text_key", "left_anti").select(docs.columns)
+    return docs.withColumn("text_key", key).join(found, "text_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

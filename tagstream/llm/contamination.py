@@ -85,11 +85,15 @@ def _windows(df: DataFrame, lengths: list[int]) -> DataFrame:
     return rows.select(*kept, "at", F.explode(parts).alias("_part")).where("_part is not null").select(*kept, "at", "_part.*")
 
 
+def _words(text: str) -> Column:
+    """The words of a text with A-Z lower-cased."""
+    return F.filter(_split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)), lambda w: w != "")
+
+
 def _both_words(df: DataFrame) -> DataFrame:
     """Replace ``text`` by its words with A-Z lower-cased (``words``) and their hashes for fingerprints (``folded``)."""
-    lowered = _split(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
     return df.withColumns({
-        "words": F.filter(lowered, lambda w: w != ""), "folded": _folded(F.filter(_split(F.upper("text")), lambda w: w != "")),
+        "words": _words("text"), "folded": _folded(F.filter(_split(F.upper("text")), lambda w: w != "")),
     }).drop("text")
 
 
@@ -147,3 +151,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array()).alias("items"),
     )
+
+
+def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(text_key): documents with a window of WINDOW words of an item, or of which one shorter item makes up more than half.
+
+    A shorter item may be a common word or phrase, which says nothing in a longer
+    text.  Inputs and ``text_key`` are those of ``contamination``.
+    """
+    # Shorter items are known by their words, all others by an empty array.
+    words = _words("text")
+    named = F.when(F.size(words) < WINDOW, words).otherwise(F.array().cast("array<string>"))
+    items = benchmark.where("item_id is not null").select(named.alias("item_id"), "text")
+    found = contamination(docs, items).withColumn("whole", F.exists("items", lambda item: F.size(item) == 0))
+    found = written(found.where("whole or 2 * n_hit > n_words").select("text_key", "whole", "items"), "benchmark-hits")
+
+    def covered(item: Column) -> Column:
+        """How many of ``words`` lie in an occurrence of the item."""
+        n = F.size(item)
+        begins = F.filter(F.sequence(F.lit(1), F.size("words") - n + 1), lambda at: F.slice("words", at, n) == item)
+        return F.size(F.array_distinct(F.flatten(F.transform(begins, lambda at: F.sequence(at, at + n - 1)))))
+
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), words.alias("words"))
+    mostly = F.exists("items", lambda item: 2 * covered(item) > F.size("words"))
+    short = found.where("not whole").join(texts, "text_key").where(mostly)
+    return found.where("whole").select("text_key").union(short.select("text_key"))
