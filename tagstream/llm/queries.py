@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm.contamination import contamination
+from tagstream.llm.fill_in_middle import fill_in_middle, restored_text
 from tagstream.llm.language_model import language_scores
 from tagstream.llm.near_duplicates import near_duplicate_groups
 from tagstream.llm.quality import ACCEPTED, quality_scores
@@ -13,7 +16,10 @@ from tagstream.llm.repeated_passages import repeated_passages
 from tagstream.llm.shards import interleaved_shards
 from tagstream.llm.shared import written
 from tagstream.llm.source_mix import mix_sources
+from tagstream.llm.token_store import read_token_files, write_token_files
+from tagstream.llm.vector_codes import encode_vectors, fit_codebooks
 from tagstream.llm.vector_search import top_k
+from tagstream.session import fresh_dir
 from tagstream.sources.tables import read_table
 
 #: A word is a run of characters other than ASCII white space.
@@ -61,16 +67,30 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """The five vectors nearest to every fiftieth one, by exact integer inner product."""
+def integer_vectors(spark: SparkSession, tables: str, scale: int) -> DataFrame:
+    """The embeddings whose components are all finite, each component times ``scale`` and rounded down (``vector``)."""
     usable = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
-    vectors = read_table(spark, tables, "embeddings").where(usable).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
-    )
-    return top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+    return read_table(spark, tables, "embeddings").where(usable).withColumns({
+        "vec_id": F.col("vec_id").cast("long"), "vector": F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)),
+    })
+
+
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by exact integer inner product."""
+    return top_k(integer_vectors(spark, tables, 256).select("vec_id", "vector"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as eight codes, with what it loses by that, and what all vectors of its label lose."""
+    vectors = written(integer_vectors(spark, tables, 4096).select("vec_id", "label", "vector"), "integer-vectors")
+    codebooks = fit_codebooks(vectors)
+    codes = written(encode_vectors(vectors, codebooks), "vector-codes")
+    # One small row for each label; Spark splits the side of a label that has very many vectors.
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = F.sha2(F.lit(",".join(map(str, codebooks.ravel()))), 256)
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,3 +113,24 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with others."""
     return repeated_passages(read_table(spark, tables, "documents"), min_words=50)
+
+
+def fill_in_middle_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256")
+    )
+
+
+def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document lies in flat token files of the whole table, and a checksum of its ids there.
+
+    ``tokenizer`` is a file of the tokenizers library, by default word_bpe_49k.json in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        content = source.read()
+    path = fresh_dir(spark, "token-store")
+    write_token_files(read_table(spark, tables, "documents").select("doc_id", "text"), path, content, end_id=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
