@@ -1,9 +1,8 @@
 """Linking tool calls to their results for chat training data.
 
-Calls and results are joined by conversation and call id.  A call may name
-earlier calls whose results it uses; its level is 0 without such calls and else
-one more than the highest level among them, so that sorting by level and position
-puts every call behind what it needs.  Arguments are checked against the
+Calls and results are joined by conversation and call id.  A call may name other
+calls whose results it uses; sorting by level and position puts every call behind
+what it needs.  Arguments are checked against the
 parameters of the tool, and each call is written with its result as canonical
 JSON: members sorted by name, no white space.
 """
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.llm.shared import written
+from tagstream.session import fresh_dir
 
 #: JSON Schema types, and how Spark names the type of a value.
 JSON_TYPES = {
@@ -23,28 +23,41 @@ JSON_TYPES = {
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level) of ``calls`` (conv_id, call_id, uses array); level is null in and behind a cycle.
+    """(conv_id, call_id, level) of ``calls`` (conv_id, call_id, position, uses array); level is null in and behind a cycle.
 
-    Each round settles the calls that wait for none, so there are as many rounds
-    as levels, whatever the number of calls.  Used calls that do not exist are
-    not waited for.
+    The level counts the uses of later calls on the way to a call, at most over all
+    ways.  Sorted by level and position, each call stands behind those it uses.
+
+    Where all calls use earlier ones their positions are an order already, however
+    long the chains are.  Only conversations in which a call uses a later one are
+    settled in rounds: each round takes the calls whose used calls all have their
+    level.  Used calls that do not exist are not waited for.
     """
-    waits = written(
-        calls.select("conv_id", "call_id", F.explode(F.array_distinct("uses")).alias("used"))
-        .join(calls.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_semi"), "tool-waits",
+    ids = ["conv_id", "call_id"]
+    used = calls.select("conv_id", F.col("call_id").alias("used"), F.col("position").alias("used_position"))
+    waits = (
+        calls.select(*ids, "position", F.explode(F.array_distinct("uses")).alias("used")).join(used, ["conv_id", "used"])
+        .select(*ids, "used", (F.col("used_position") >= F.col("position")).cast("int").alias("later"), F.lit(None).cast("int").alias("level"))
     )
-    open_ = calls.select("conv_id", "call_id")
-    settled, level = None, 0
+    mixed = written(waits.where("later = 1").select("conv_id").distinct(), "tool-mixed")
+    if mixed.isEmpty():
+        return calls.select(*ids, F.lit(0).alias("level"))
+
+    waits = written(waits.join(mixed, "conv_id", "left_semi"), "tool-waits")
+    settled = fresh_dir(calls.sparkSession, "tool-levels")
+    new = calls.join(waits, ids, "left_anti").select(*ids, F.lit(0).alias("level"))
     while True:
-        free = open_.join(waits, ["conv_id", "call_id"], "left_anti")
-        free = written(free.withColumn("level", F.lit(level)), "tool-levels")
-        settled = free if settled is None else settled.union(free)
-        if free.isEmpty() or waits.isEmpty():
+        new = written(new, "tool-settled")
+        # All rounds go to one table, which is read once.
+        new.write.mode("append").parquet(settled)
+        if new.isEmpty():
             break
-        open_ = open_.join(free, ["conv_id", "call_id"], "left_anti")
-        waits = written(waits.join(free.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_anti"), "tool-waits")
-        level += 1
-    return settled
+        reached = new.select("conv_id", F.col("call_id").alias("used"), F.col("level").alias("reached"))
+        level = F.coalesce("level", F.col("reached") + F.col("later")).alias("level")
+        waits = written(waits.join(reached, ["conv_id", "used"], "left").select(*ids, "used", "later", level), "tool-waits")
+        new = waits.groupBy(*ids).agg(F.max("level").alias("level"), F.count_if(F.isnull("level")).alias("open")).where("open = 0").drop("open")
+        waits = waits.join(new, ids, "left_anti")
+    return calls.sparkSession.read.schema(new.schema).parquet(settled)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tagstream.llm.shards import interleaved_shards
 from tagstream.llm.source_mix import mix_sources, quotas, route
 from tagstream.llm.textarrays import text_slices
 from tagstream.llm.token_files import document_token_counts
-from tagstream.llm.tool_calls import link_tool_calls
+from tagstream.llm.tool_calls import call_levels, link_tool_calls
 from tagstream.llm.vector_search import top_k
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -204,7 +204,28 @@ def test_tool_calls_are_linked_in_order(spark):
     tools = spark.createDataFrame([("add", "x", "integer", True), ("add", "y", "number", True)], "tool string, name string, type string, required boolean")
     rows = {r.call_id: r for r in link_tool_calls(calls, results, tools).collect()}
     assert {i: (r.level, r.status) for i, r in rows.items()} == {
-        "a": (0, "linked"), "b": (1, "no_result"), "c": (None, "cycle"), "d": (None, "cycle"), "x": (None, "no_call")
+        "a": (0, "linked"), "b": (0, "no_result"), "c": (None, "cycle"), "d": (None, "cycle"), "x": (None, "no_call")
     }
     assert rows["a"].record == '{"arguments":{"x":1,"y":2},"call_id":"a","result":"3","tool":"add"}'
     assert rows["b"].problems == ["missing: y", "unknown: z", "wrong type: x"] and rows["c"].problems == ["unknown tool"]
+
+
+def test_calls_stand_behind_those_they_use(spark):
+    # Made-up calls: four conversations with uses in any direction, and one chain of 1,000 calls.
+    rng, rows = random.Random(7), []
+    for conv in range(4):
+        rows += [(conv, f"c{i}", i // 2, [f"c{j}" for j in rng.sample(range(25), rng.choice([0, 0, 1, 1, 2])) if conv % 2 or j != i]) for i in range(20)]
+    rows += [(9, f"c{i}", i, [f"c{i - 1}"]) for i in range(1000)]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, position long, uses array<string>")
+    found = {(r.conv_id, r.call_id): r.level for r in call_levels(calls).collect()}
+    uses = {(c, i): {(c, u) for u in used} for c, i, _, used in rows}
+    uses = {call: used & uses.keys() for call, used in uses.items()}
+    place = {(c, i): (found.get((c, i)), p) for c, i, p, _ in rows}
+    # Take away calls that wait for none until only cycles, and what is behind them, are left.
+    left = dict(uses)
+    while free := [call for call, used in left.items() if not used & left.keys()]:
+        for call in free:
+            del left[call]
+    assert {call for call in uses if found.get(call) is None} == left.keys() and 0 < len(left) < 80
+    assert all(place[u] < place[call] for call, used in uses.items() if call not in left for u in used)
+    assert {found[9, f"c{i}"] for i in range(1000)} == {0}
