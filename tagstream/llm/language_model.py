@@ -37,6 +37,8 @@ SHORT = 3
 PART_STRINGS = 50_000
 #: At most this many prices, those used most, go to every task; all others are joined.
 COMMON_PRICES = 1 << 20
+#: Texts are counted, and scored, in slices of about this many bytes.
+COUNT_BYTES, SCORE_BYTES = 4 << 20, 1 << 20
 #: Set in the keys of words, to tell them from strings of bytes.
 WORD_KEY = np.uint64(1 << 63)
 #: Stands for the end of a text among the words.
@@ -50,14 +52,17 @@ def _low(codes: np.ndarray, n_bytes: int) -> np.ndarray:
 def byte_strings(text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of every row and the row's end: the row, and the byte with its context as a number."""
     length = np.diff(text.offsets)
-    row = np.repeat(np.arange(text.rows), length)
+    row = np.repeat(np.arange(text.rows, dtype=np.int32), length)
     padded = np.full(len(text.data) + text.rows * (ORDER + 1), 0xFF, np.uint8)
-    padded[np.arange(len(text.data)) + row * (ORDER + 1) + ORDER] = text.data
+    padded[np.arange(len(text.data)) + row * np.int64(ORDER + 1) + ORDER] = text.data
+    if len(text.before):
+        padded[:ORDER] = text.before[-ORDER:]
     codes = np.zeros(max(0, len(padded) - ORDER), np.uint64)
     for i in range(ORDER + 1):
         codes = (codes << np.uint64(8)) | padded[i : len(padded) - ORDER + i]
-    owner = np.repeat(np.arange(text.rows), length + 1)
-    return owner, codes[np.arange(len(owner)) + owner * ORDER]
+    length[-1] -= text.goes_on
+    owner = np.repeat(np.arange(text.rows, dtype=np.int32), length + 1)
+    return owner, codes[np.arange(len(owner)) + owner * np.int64(ORDER)]
 
 
 @dataclass
@@ -145,8 +150,9 @@ class PriceTable:
 def _words(text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """The row and the key of every word and every end of a text."""
     words = split_words(text)
-    row = np.repeat(np.arange(text.rows), np.diff(words.rows))
-    return np.concatenate([row, np.arange(text.rows)]), np.concatenate([words.hashes | WORD_KEY, np.full(text.rows, END_WORD)])
+    ends = np.arange(text.rows - text.goes_on, dtype=np.int32)
+    row = np.repeat(np.arange(text.rows, dtype=np.int32), np.diff(words.rows))
+    return np.concatenate([row, ends]), np.concatenate([words.hashes | WORD_KEY, np.full(len(ends), END_WORD)])
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
@@ -159,7 +165,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for learned in (True, False):
                 rows = batch.filter(pc.equal(batch.column(1), learned))
-                for text in text_slices(rows.column(0), slice_bytes=16 << 20):
+                for text in text_slices(rows.column(0), COUNT_BYTES, cut_rows=True):
                     for found in (byte_strings(text)[1], _words(text)[1]):
                         keys, uses = np.unique(found, return_counts=True)
                         yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(uses * learned), "uses": pa.array(uses)})
@@ -222,21 +228,27 @@ def language_scores(docs: DataFrame, learn: Column, common_prices: int = COMMON_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in text_slices(batch.column(2)):
+            # The parts of a long text add up to one row.
+            n_tokens, n_known, base, score, rare = 0, 0, 0.0, 0.0, []
+            for text in text_slices(batch.column(2), SCORE_BYTES, cut_rows=True):
                 (row, codes), (word_row, words) = byte_strings(text), _words(text)
                 (price, found), (word_price, word_found) = shared.value.find(codes), shared.value.find(words)
                 rare_row = np.concatenate([row[~found], word_row[~word_found]])
-                rare = np.concatenate([codes[~found], words[~word_found]])[np.argsort(rare_row, kind="stable")]
-                begins = np.concatenate([[0], np.cumsum(np.bincount(rare_row, minlength=text.rows))])
+                rare.append(np.concatenate([codes[~found], words[~word_found]])[np.argsort(rare_row, kind="stable")])
+                n_tokens = n_tokens + np.bincount(word_row, minlength=text.rows)
+                n_known = n_known + np.bincount(word_row[word_found & (word_price > unknown)], minlength=text.rows)
+                base, score = base + np.bincount(word_row, word_price, text.rows), score + np.bincount(row, price, text.rows)
+                if text.goes_on:
+                    continue
+                every = np.concatenate(rare)
+                begins = np.cumsum([0, len(every)]) if text.rows == 1 else np.append(0, np.cumsum(np.bincount(rare_row, minlength=text.rows)))
                 part = batch.slice(text.first_row, text.rows)
                 yield pa.record_batch({
-                    "doc_id": part.column(0), "learned": part.column(1),
-                    "n_tokens": pa.array(np.bincount(word_row, minlength=text.rows)),
-                    "n_known": pa.array(np.bincount(word_row[word_found & (word_price > unknown)], minlength=text.rows)),
-                    "base_score": pa.array(np.bincount(word_row, word_price, text.rows)),
-                    "score": pa.array(np.bincount(row, price, text.rows)),
-                    "rare": pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(rare.view(np.int64))),
+                    "doc_id": part.column(0), "learned": part.column(1), "n_tokens": pa.array(n_tokens), "n_known": pa.array(n_known),
+                    "base_score": pa.array(base), "score": pa.array(score),
+                    "rare": pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(every.view(np.int64))),
                 })
+                n_tokens, n_known, base, score, rare = 0, 0, 0.0, 0.0, []
 
     scored = docs.mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, learned boolean, n_tokens long, n_known long, "

@@ -14,23 +14,25 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.llm.shared import written
-from tagstream.llm.textarrays import TextSlice, split_words, text_slices
+from tagstream.llm.textarrays import split_words, text_slices
 
 #: At most this many labelled documents fit the weights: up to half of it good ones, and up to half bad ones.
 FIT_DOCUMENTS = 6000
 FIT_PAIRS = 60_000
 #: Documents that score this or more are accepted.
 ACCEPTED = 0.7
+#: Texts are looked at in slices of about this many bytes; those that fit the weights, this many at a time.
+SLICE_BYTES, FIT_ROWS = 256 << 10, 1000
 
 
 def _kinds() -> np.ndarray:
-    kind = np.zeros(256, np.int64)
+    kind = np.zeros(256, np.int16)
     kind[128:] = 1
     for first, last, k in (("a", "z", 2), ("A", "Z", 3), ("0", "9", 4)):
         kind[ord(first) : ord(last) + 1] = k
@@ -47,28 +49,57 @@ KINDS = int(KIND.max()) + 1
 FEATURES = KINDS**2 + 1
 
 
-def _features(text: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each occurrence of a feature: its row, the feature, and the share of its row that it makes up."""
-    kind, length = KIND[text.data], np.diff(text.offsets)
-    row = np.repeat(np.arange(text.rows), length)
-    within = row[:-1] == row[1:]
-    row, code = row[1:][within], (kind[:-1] * KINDS + kind[1:])[within]
-    words = split_words(text)
-    count = np.diff(words.rows)
-    word_row = np.repeat(np.arange(text.rows), count)
-    again = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (word_row[1:] == word_row[:-1])) + 1
-    return (
-        np.concatenate([row, word_row[again]]),
-        np.concatenate([code, np.full(len(again), FEATURES - 1)]),
-        np.concatenate([1 / length[row], 1 / count[word_row[again]]]),
-    )
+def _occurrences(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some rows at a time: which they are, the row and kind of each pair, and how many words repeat, of how many.
+
+    A long text comes in several parts, which add up.
+    """
+    last = np.zeros(0, np.uint64)
+    for text in text_slices(texts, SLICE_BYTES, lower=False, cut_rows=True):
+        kind, length = KIND[np.concatenate([text.before[-1:], text.data])], np.diff(text.offsets)
+        length[0] += len(text.before[-1:])
+        row = np.repeat(np.arange(text.rows, dtype=np.int32), length)
+        within = row[:-1] == row[1:]
+        words = split_words(text)
+        count = np.diff(words.rows)
+        # The first word of a later part may repeat the last one before it.
+        hashes = np.concatenate([last if len(text.before) else last[:0], words.hashes])
+        word_row = np.repeat(np.arange(text.rows, dtype=np.int32), count + (np.arange(text.rows) < len(hashes) - len(words.hashes)))
+        again = (hashes[1:] == hashes[:-1]) & (word_row[1:] == word_row[:-1])
+        last = hashes[-1:]
+        yield (
+            slice(text.first_row, text.first_row + text.rows), row[1:][within], (kind[:-1] * KINDS + kind[1:])[within],
+            np.bincount(word_row[1:][again], minlength=text.rows), count,
+        )
 
 
 def feature_shares(texts: pa.Array) -> Iterator[np.ndarray]:
     """The features of each text as a row, some rows at a time."""
-    for text in text_slices(texts, slice_rows=1000, lower=False):
-        row, feature, share = _features(text)
-        yield np.bincount(row * FEATURES + feature, share, text.rows * FEATURES).reshape(text.rows, -1).astype(np.float32)
+    for first in range(0, len(texts), FIT_ROWS):
+        part = texts.slice(first, FIT_ROWS)
+        found, n_words = np.zeros((len(part), FEATURES), np.float32), np.zeros(len(part))
+        for rows, row, pair, again, count in _occurrences(part):
+            own = found[rows]
+            own[:, :-1] += np.bincount(row * np.int64(KINDS**2) + pair, minlength=len(own) * KINDS**2).reshape(len(own), -1)
+            own[:, -1] += again
+            n_words[rows] += count
+        found[:, :-1] /= np.maximum(_lengths(part), 1)[:, None]
+        found[:, -1] /= np.maximum(n_words, 1)
+        yield found
+
+
+def raw_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each text's features."""
+    pairs, repeats, n_words = np.zeros((3, len(texts)))
+    for rows, row, pair, again, count in _occurrences(texts):
+        pairs[rows] += np.bincount(row, weights[pair], len(count))
+        repeats[rows] += again
+        n_words[rows] += count
+    return pairs / np.maximum(_lengths(texts), 1) + weights[-1] * repeats / np.maximum(n_words, 1)
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
 
 
 def fit(shares: np.ndarray, good: np.ndarray, steps: int = 400, decay: float = 1e-3, seed: int = 5) -> np.ndarray:
@@ -128,18 +159,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, reject_good: float = 0.00
     weights = fit(np.stack([np.frombuffer(x.as_buffer(), np.float32) for x in fitted.column("shares")]), good)
     del fitted
 
-    @F.pandas_udf("double")
-    def raw_score(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in text_slices(pa.array(texts, pa.string()), lower=False):
-            row, feature, share = _features(text)
-            out.append(np.bincount(row, weights[feature] * share, text.rows))
-        return pd.Series(np.concatenate(out) if out else np.zeros(0))
+    @F.arrow_udf("double")
+    def raw_score(texts: pa.Array) -> pa.Array:
+        return pa.array(raw_scores(texts, weights))
 
     scored = docs.withColumn("score", raw_score("text"))
     # Only ids and scores meet the labels, so no text is shuffled.
     known = written(docs.select("doc_id", raw_score("text").alias("score")), "raw-scores").join(labels.where("quality = 1"), "doc_id")
-    least, middle = known.agg(F.percentile("score", F.array(F.lit(reject_good), F.lit(0.5)))).first()[0]
+    # Rounded, so that a percentile has few distinct values to keep, whatever the number of documents.
+    least, middle = known.agg(F.percentile(F.round("score", 3), F.array(F.lit(reject_good), F.lit(0.5)))).first()[0]
     # The threshold maps to ACCEPTED and the median good document to 0.99.
     at_least = math.log(ACCEPTED / (1 - ACCEPTED)) + 1e-9
     slope = (math.log(99) - at_least) / max(middle - least, 1e-9)

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, which bounds memory.
 SLICE_BYTES = 4 << 20
+#: A part of a long row knows this many bytes before it.
+CONTEXT_BYTES = 8
 _LONG_WORD = 64
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -30,11 +32,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TextSlice:
-    """Some consecutive rows of a batch: its bytes, and where each row's bytes begin."""
+    """Some consecutive rows of a batch: its bytes, and where each row's bytes begin.
+
+    If long rows are cut, a slice may hold a part of one row.  ``before`` then has
+    the row's last bytes before it, and ``goes_on`` tells that more follow.
+    """
 
     first_row: int
     data: np.ndarray
     offsets: np.ndarray
+    before: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint8))
+    goes_on: bool = False
 
     @property
     def rows(self) -> int:
@@ -51,20 +59,53 @@ class Words:
     ends: np.ndarray
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int = 1 << 20, lower: bool = True) -> Iterator[TextSlice]:
-    """Cut a string column into slices of whole rows; a null text counts as empty."""
+def _cuts(data: np.ndarray, begin: int, end: int, size: int) -> Iterator[int]:
+    """Ends of parts of data[begin:end] of ``size`` bytes, or more up to the next white space; the last is ``end``."""
+    while begin + size < end:
+        for near in range(begin + size - 1, end, size):
+            spaces = np.flatnonzero(_IS_SPACE[data[near : min(near + size, end)]])
+            if len(spaces):
+                begin = near + int(spaces[0]) + 1
+                break
+        else:
+            break
+        if begin < end:
+            yield begin
+    yield end
+
+
+def text_slices(
+    column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int = 1 << 20, lower: bool = True, cut_rows: bool = False
+) -> Iterator[TextSlice]:
+    """Cut a string column into slices of whole rows; a null text counts as empty.
+
+    With ``cut_rows`` a row longer than a slice is cut as well, behind white space,
+    so that memory does not grow with the longest text.
+    """
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
     _, offset_buffer, data_buffer = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer is not None else np.zeros(0, np.uint8)
+
+    def prepared(begin: int, end: int) -> np.ndarray:
+        part = data[begin:end]
+        return np.frombuffer(part.tobytes().lower(), np.uint8) if lower else part
+
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1)
         last = min(last, first + slice_rows)
-        part = data[offsets[first] : offsets[last]]
-        yield TextSlice(first, np.frombuffer(part.tobytes().lower(), np.uint8) if lower else part, offsets[first : last + 1] - offsets[first])
+        begin, end = int(offsets[first]), int(offsets[last])
+        if cut_rows and end - begin > slice_bytes:
+            start = begin
+            for cut in _cuts(data, begin, end, slice_bytes):
+                before = prepared(max(start, begin - CONTEXT_BYTES), begin)
+                yield TextSlice(first, prepared(begin, cut), np.array([0, cut - begin]), before, cut < end)
+                begin = cut
+        else:
+            yield TextSlice(first, prepared(begin, end), offsets[first : last + 1] - begin)
         first = last
 
 

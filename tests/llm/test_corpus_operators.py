@@ -229,3 +229,26 @@ def test_calls_stand_behind_those_they_use(spark):
     assert {call for call in uses if found.get(call) is None} == left.keys() and 0 < len(left) < 80
     assert all(place[u] < place[call] for call, used in uses.items() if call not in left for u in used)
     assert {found[9, f"c{i}"] for i in range(1000)} == {0}
+
+
+def test_long_texts_in_parts_score_like_whole_ones(docs, monkeypatch):
+    import pyarrow as pa
+
+    from tagstream.llm import language_model, quality
+
+    table = docs.select("doc_id", "text").toPandas()
+    texts = pa.array([*table.text, "same " * 50 + "\n\n" + "x" * 300, " ".join(prose(9, 500))], pa.string())
+    weights = np.random.default_rng(1).normal(size=quality.FEATURES).astype(np.float32)
+    whole = quality.raw_scores(texts, weights)
+    shares = np.concatenate(list(quality.feature_shares(texts)))
+    assert shares @ weights == pytest.approx(whole, abs=1e-4)
+    scores = {r.doc_id: r.score for r in language_scores(docs.where("doc_id > 5"), F.lit(True)).collect()}
+    for size in (7, 100):
+        monkeypatch.setattr(quality, "SLICE_BYTES", size)
+        assert quality.raw_scores(texts, weights) == pytest.approx(whole)
+        assert np.concatenate(list(quality.feature_shares(texts))) == pytest.approx(shares)
+        monkeypatch.setattr(language_model, "COUNT_BYTES", size)
+        monkeypatch.setattr(language_model, "SCORE_BYTES", size)
+        for common in (0, 1 << 20):
+            rows = language_scores(docs.where("doc_id > 5"), F.lit(True), common).collect()
+            assert {r.doc_id: r.score for r in rows} == pytest.approx(scores)
