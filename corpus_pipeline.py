@@ -22,7 +22,11 @@ from tagstream.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null and empty texts score like a text without any feature.  Repeated rows are
+    judged alike.  Without labels of both kinds all documents stay.
+    """
     scored = quality_scores(docs, read_table(spark, tables, "labels"))
     return scored.where(F.col("score") >= ACCEPTED).select(docs.columns)
 
@@ -49,15 +53,25 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents as often as the source mixture takes them, up to twice."""
-    mixed = mix_sources(docs, F.array("source"), word_count())
+    """Documents as often as the source mixture takes them, up to twice.
+
+    A null source is a source of its own.  Null and empty texts have no words and
+    are taken like any other.  Repeated rows count each.
+    """
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    mixed = mix_sources(keyed, F.array("source"), word_count(), ids=("doc_id", "text_key"))
     repeated = mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return repeated.select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents with their shard and place in it."""
-    return interleaved_shards(docs, 40)
+    """The documents with their shard and place in it.
+
+    Null sources are a source of their own, and missing ids and repeated rows are
+    spread like all others.
+    """
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    return interleaved_shards(keyed, 40, ids=("doc_id", "text_key")).drop("text_key")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
