@@ -104,12 +104,20 @@ def strict_json(value: Column) -> Column:
     return F.when(as_array.isNotNull(), F.variant_get(as_member, "$.v", "variant"))
 
 
-def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def _not_null(v: Column) -> Column:
+    """The value, or null where it is a JSON null."""
+    return F.when(~F.is_variant_null(v), v)
+
+
+def classify_lines(lines: DataFrame, value_col: str = "value", may_lack_fields: bool = False) -> DataFrame:
     """Add verdict, reason and the post fields (id, lang, text, created_at, hashtags, mentions, urls).
 
     Each step is its own projection, so the parsed document and the type
     checks are computed once per line instead of once per output column.  The
     post fields are filled only for accepted lines.
+
+    With ``may_lack_fields`` the four scalars may be missing or null, and the three
+    lists may be null.  Such scalars come out as null and such lists as empty.
     """
     base = lines.columns
     line = F.col(value_col)
@@ -120,12 +128,13 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     data = F.col("__data")
     fields_ok = F.lit(True)
     for name in SCALARS:
-        fields_ok = fields_ok & _is_string(F.variant_get(data, f"$.{name}", "variant"))
+        field = F.variant_get(data, f"$.{name}", "variant")
+        fields_ok = fields_ok & (_is_string(field) | _not_null(field).isNull() if may_lack_fields else _is_string(field))
     entities_obj = _is_object(F.col("__entities"))
-    raw_lists = [
-        F.when(entities_obj, F.variant_get("__entities", f"$.{name}", "variant")).alias(f"__raw_{name}")
-        for name, _ in ENTITY_VALUES
-    ]
+    raw_lists = []
+    for name, _ in ENTITY_VALUES:
+        raw = F.variant_get("__entities", f"$.{name}", "variant")
+        raw_lists.append(F.when(entities_obj, _not_null(raw) if may_lack_fields else raw).alias(f"__raw_{name}"))
     step = step.select(
         *base,
         "__data",

@@ -217,6 +217,14 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_feed(_feed(spark, tables_dir))
 
 
+def recover_incomplete_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.recover_incomplete_posts(_feed(spark, tables_dir))
+
+
+def shared_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.shared_link_stats(_feed(spark, tables_dir))
+
+
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.feed_rejects(_feed(spark, tables_dir))
 

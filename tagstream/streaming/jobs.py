@@ -1,9 +1,9 @@
 """Structured Streaming jobs: ingest, masking, both statistics and the sink.
 
-Every job reads a replayable source (a landing folder of files), keeps its
-position and state in its own checkpoint, and writes through ``foreachBatch``
-with writes keyed by ``batch_id``: a batch replayed after a failure rewrites
-exactly the folders it wrote before, so output is neither lost nor repeated.
+Every job reads a replayable source (a folder of files), keeps its position and
+state in its own checkpoint, and publishes each micro-batch in one step
+(:mod:`tagstream.streaming.output`).  A batch repeated after a failure changes
+nothing, so in a chain of jobs output is neither lost nor doubled.
 
 The transformations are the batch operators of :mod:`tagstream.operators`,
 applied either to the streaming DataFrame (stateless steps, streaming
@@ -27,7 +27,7 @@ from tagstream import schemas
 from tagstream.functions.feedjson import REJECTED
 from tagstream.functions.timeparse import MINUTE_US
 from tagstream.operators import ingest, sanitize, stats
-from tagstream.operators.sink import ServingTables
+from tagstream.streaming.output import publish_batch, write_upserts
 
 # seq of a streamed post: batch_id * SEQ_BATCH_STRIDE + its arrival rank within the batch.
 SEQ_BATCH_STRIDE = 1 << 40
@@ -60,35 +60,6 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch once: a replay of a complete batch is skipped.
-
-    Rewriting it would give its files new names, and a later stream would read
-    them as new data.  A batch that was cut off is replaced within its own
-    ``batch_id`` partitions.
-    """
-    spark = df.sparkSession
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_complete/{int(batch_id)}")
-    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(marker):
-        return
-    out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    cols = [*(partition_by or []), "batch_id"]
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-    files.create(marker, True).close()
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a folder written by :func:`_write_batch`; an empty lang partition reads back as ''."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if "lang" in df.columns:
-        df = df.withColumn("lang", F.coalesce(F.col("lang"), F.lit("")))
-    return df
-
-
 # ---- sources ------------------------------------------------------------------
 
 # Files are read however old they are when they land; Spark's default skips
@@ -96,10 +67,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 MAX_FILE_AGE = "36500d"
 
 
-def read_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The post table as a stream of its files, oldest first, a bounded number per trigger."""
+def read_post_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int = 1, schema: T.StructType = schemas.POSTS
+) -> DataFrame:
+    """The post table as a stream of its files, oldest first, a bounded number per trigger; ``schema`` may hold further fields."""
     return (
-        spark.readStream.schema(schemas.POSTS)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(folder)
@@ -166,9 +139,9 @@ def ingest_batch(lines: DataFrame, batch_id: int, posts_out: str, rejects_out: s
             "file_name",
             "line_no",
         )
-        _write_batch(posts, posts_out, batch_id, ["lang"])
+        publish_batch(posts, posts_out, batch_id, ["lang"])
         rejects = classified.filter(F.col("verdict") == REJECTED).select("file_name", "line_no", "value", "reason")
-        _write_batch(rejects, rejects_out, batch_id)
+        publish_batch(rejects, rejects_out, batch_id)
     finally:
         classified.unpersist()
 
@@ -202,12 +175,13 @@ def run_sanitize_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    schema: T.StructType = schemas.POSTS,
 ) -> StreamingQuery:
-    """The language-filter job: post stream -> sanitized posts appended by lang."""
-    posts = read_post_stream(spark, posts_in, max_files_per_trigger)
+    """The language-filter job: post stream -> sanitized posts appended by lang; all fields of ``schema`` are passed on."""
+    posts = read_post_stream(spark, posts_in, max_files_per_trigger, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(sanitize.sanitize_posts(batch, word_list, mode), out, batch_id, ["lang"])
+        publish_batch(sanitize.sanitize_posts(batch, word_list, mode), out, batch_id, ["lang"])
 
     return _start(posts.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
@@ -234,7 +208,7 @@ def observe_flow(posts: DataFrame, name: str = "flow") -> DataFrame:
 
 def run_longterm_stream(
     pairs: DataFrame,
-    store: ServingTables,
+    serving: str,
     checkpoint: str,
     table: str = schemas.LONGTERM_TABLE,
     available_now: bool = True,
@@ -246,7 +220,35 @@ def run_longterm_stream(
     batch touched; the upsert replaces, never adds.
     """
     agg = stats.stats_by(pairs, ["tag"]).select(*stats.STATS_COLUMNS)
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: store.upsert(df, table, bid))
+    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_upserts(df, serving, table, bid))
+    return _start(writer, checkpoint, available_now, processing_time)
+
+
+def run_continued_stats(
+    spark: SparkSession,
+    posts_in: str,
+    totals_in: str,
+    serving: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    table: str = schemas.LONGTERM_TABLE,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """All-time statistics that go on from totals an earlier system stored.
+
+    ``totals_in`` is a folder of rows (tag, count, last_tweet_time), and the posts
+    are those that the totals do not include.  The totals are a second input of the
+    stream: each stands for as many posts, all older than any in the stream.  The
+    checkpoint remembers that their files were read, so no restart adds them again.
+    """
+    pairs = stats.post_hashtag_pairs(read_post_stream(spark, posts_in, max_files_per_trigger))
+    totals = spark.readStream.schema("tag string, count long, last_tweet_time string").option("maxFileAge", MAX_FILE_AGE).parquet(totals_in)
+    both = pairs.select("tag", F.lit(1).cast("long").alias("posts"), F.col("created_at").alias("time"), "seq").union(
+        totals.select("tag", "count", "last_tweet_time", F.lit(-(1 << 63)).cast("long"))
+    )
+    agg = both.groupBy("tag").agg(F.sum("posts").alias("count"), F.max_by("time", "seq").alias("last_tweet_time"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_upserts(df, serving, table, bid))
     return _start(writer, checkpoint, available_now, processing_time)
 
 
@@ -327,7 +329,7 @@ def recent_update_stream(
 
 def run_recent_stream(
     posts: DataFrame,
-    store: ServingTables,
+    serving: str,
     checkpoint: str,
     table: str = schemas.RECENT_TABLE,
     available_now: bool = True,
@@ -336,7 +338,7 @@ def run_recent_stream(
     """The recent statistics as a stateful stream, each published update upserted by tag."""
     updates = recent_update_stream(posts)
     writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: store.upsert(df, table, bid, order_col="updated_seq")
+        lambda df, bid: write_upserts(df, serving, table, bid, order_col="updated_seq")
     )
     return _start(writer, checkpoint, available_now, processing_time)
 
@@ -344,7 +346,7 @@ def run_recent_stream(
 def run_stats_streams(
     spark: SparkSession,
     posts_in: str,
-    store: ServingTables,
+    serving: str,
     checkpoint_root: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
@@ -353,8 +355,8 @@ def run_stats_streams(
     posts = observe_flow(read_post_stream(spark, posts_in, max_files_per_trigger))
     pairs = stats.post_hashtag_pairs(posts)
     return [
-        run_longterm_stream(pairs, store, f"{checkpoint_root}/longterm", available_now=available_now),
-        run_recent_stream(posts, store, f"{checkpoint_root}/recent", available_now=available_now),
+        run_longterm_stream(pairs, serving, f"{checkpoint_root}/longterm", available_now=available_now),
+        run_recent_stream(posts, serving, f"{checkpoint_root}/recent", available_now=available_now),
     ]
 
 
@@ -402,7 +404,7 @@ def run_changelog_publisher(
     """
     posts = read_post_stream(spark, posts_in, max_files_per_trigger)
     agg = stats.stats_by(stats.post_hashtag_pairs(posts), ["tag"]).select(*stats.STATS_COLUMNS)
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, out, bid))
+    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: publish_batch(df, out, bid))
     return _start(writer, checkpoint, available_now, None)
 
 
@@ -428,9 +430,9 @@ def run_hopping_stream(
         if batch_id > 0:
             clock = batch.sparkSession.read.schema("stream_us long").parquet(f"{out}/clock/batch_id={batch_id - 1}")
             earlier = clock.first()["stream_us"]
-        _write_batch(stats.late_window_counts(batch, earlier_us=earlier), f"{out}/windows", batch_id)
+        publish_batch(stats.late_window_counts(batch, earlier_us=earlier), f"{out}/windows", batch_id)
         reached = F.greatest(F.max(F.unix_micros("ingest_ts")), F.lit(earlier).cast("long"))
-        _write_batch(batch.agg(reached.alias("stream_us")), f"{out}/clock", batch_id)
+        publish_batch(batch.agg(reached.alias("stream_us")), f"{out}/clock", batch_id)
 
     posts = read_post_stream(spark, posts_in, max_files_per_trigger)
     return _start(posts.writeStream.foreachBatch(count), checkpoint, available_now, processing_time)
@@ -493,7 +495,7 @@ def read_changelog_stream(
     )
 
 
-def sink_batch(records: DataFrame, batch_id: int, store: ServingTables, pattern: str = schemas.STATS_TOPIC_PATTERN) -> None:
+def sink_batch(records: DataFrame, batch_id: int, serving: str, pattern: str = schemas.STATS_TOPIC_PATTERN) -> None:
     """Apply one batch of changelog records: every matching topic upserts its own table by tag.
 
     Tombstones are ignored, repeated deliveries collapse, and per tag the
@@ -509,7 +511,7 @@ def sink_batch(records: DataFrame, batch_id: int, store: ServingTables, pattern:
     try:
         topics = [r["topic"] for r in routed.select("topic").distinct().collect()]
         for topic in topics:
-            store.upsert(routed.filter(F.col("topic") == topic).drop("topic"), topic, batch_id, order_col="__order")
+            write_upserts(routed.filter(F.col("topic") == topic).drop("topic"), serving, topic, batch_id, order_col="__order")
     finally:
         routed.unpersist()
 
@@ -517,7 +519,7 @@ def sink_batch(records: DataFrame, batch_id: int, store: ServingTables, pattern:
 def run_stats_sink(
     spark: SparkSession,
     changelog_in: str,
-    store: ServingTables,
+    serving: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
@@ -525,5 +527,5 @@ def run_stats_sink(
 ) -> StreamingQuery:
     """The sink job: changelog stream -> serving tables, one per matching topic, upserted by tag."""
     records = read_changelog_stream(spark, changelog_in, max_files_per_trigger)
-    writer = records.writeStream.foreachBatch(lambda df, bid: sink_batch(df, bid, store))
+    writer = records.writeStream.foreachBatch(lambda df, bid: sink_batch(df, bid, serving))
     return _start(writer, checkpoint, available_now, processing_time)

@@ -15,6 +15,7 @@ import re
 import pytest
 
 from conftest import norm
+from tagstream import schemas
 from tagstream.functions.feedjson import classify_lines
 from tagstream.operators import ingest
 from tagstream.sources.tables import read_feed_lines_table
@@ -192,6 +193,76 @@ def test_publish_posts_by_lang_brute_force(spark, tables_dir):
     assert got == want
 
 
+# Invented lines: first those that only lack fields, then one for each fault that no default mends.
+LACKING = [
+    '{"data": {}}',
+    '{"data": {"id": null, "lang": "en", "created_at": "t", "entities": {"hashtags": null, "urls": [{"url": "u"}]}}}',
+    '{"data": {"id": "1", "lang": "en", "text": "x", "created_at": "t", "entities": {"mentions": null}}}',
+    '{"data": {"text": "x", "entities": null, "other": null}}',
+]
+NOT_ONLY_LACKING = [
+    '{"data": {"id": 1}}', '{"data": {"text": ["x"]}}', '{"data": {"entities": {"hashtags": {}}}}', '{"data": {"entities": {"hashtags": "a"}}}',
+    '{"data": {"entities": {"hashtags": [{"tag": null}]}}}', '{"data": {"entities": {"mentions": [{}]}}}', '{"data": {"entities": {"urls": [null]}}}',
+    '{"data": {"id": null, "id": "1"}}', '{"data": {"id": null}} x', "{'data': {}}", '{"datum": {}}', '{"data": []}', '{"data": null}', "", " ",
+]
+
+
+def with_defaults(value: str) -> str:
+    """The line with the record's defaults in place of missing and null fields."""
+    doc = json.loads(value)
+    data = doc["data"]
+    for name in ("id", "lang", "text", "created_at"):
+        data[name] = "" if data.get(name) is None else data[name]
+    entities = data.get("entities")
+    if isinstance(entities, dict):
+        entities.update({name: [] for name, _ in ENTITY if name in entities and entities[name] is None})
+    return json.dumps(doc)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd", None])
+def test_incomplete_posts_are_recovered(spark, which):
+    if which:
+        lines = read_feed_lines_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], which))
+    else:
+        values = [*LACKING, *NOT_ONLY_LACKING, *CASES]
+        lines = spark.createDataFrame([("f", i, dt.datetime(2025, 6, 2), v) for i, v in enumerate(values)], schemas.FEED_LINES)
+    want = {}
+    for r in lines.collect():
+        if expected(r["value"])[1] in ("bad_field", "bad_entity"):
+            verdict, _, fields = expected(with_defaults(r["value"]))
+            if verdict == "accepted":
+                want[r["file_name"], r["line_no"]] = norm((r["landed_at"], *fields))
+    found = ingest.recover_incomplete_posts(lines)
+    assert found.columns == ingest.INGESTED_COLUMNS
+    assert {(r["file_name"], r["line_no"]): norm(tuple(r)[2:]) for r in found.collect()} == want
+    if not which:
+        assert set(range(4)) <= {i for _, i in want} and not {i for _, i in want} & set(range(4, 4 + len(NOT_ONLY_LACKING)))
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd", None])
+def test_shared_links(spark, which):
+    if which:
+        lines = read_feed_lines_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], which))
+    else:
+        # Invented: expanded addresses that are empty, no text, repeated, and on a rejected line.
+        posts = [
+            ("1", [{"url": "s", "expanded_url": "L"}, {"url": "L"}]), ("1", [{"url": "s", "expanded_url": ""}]), ("2", [{"url": "L", "expanded_url": 5}]),
+            ("2", [{"url": "x", "expanded_url": "L"}, {"url": "y", "expanded_url": None}]), ("3", []), (4, [{"url": "L"}]),
+        ]
+        rows = [json.dumps({"data": {"id": i, "lang": "en", "text": "", "created_at": f"t{n}", "entities": {"urls": u}}}) for n, (i, u) in enumerate(posts)]
+        lines = spark.createDataFrame([("f", n, dt.datetime(2025, 6, 2), v) for n, v in enumerate(rows)], schemas.FEED_LINES)
+    ids, last = {}, {}
+    for r in sorted(lines.collect(), key=lambda r: (r["landed_at"], r["file_name"], r["line_no"])):
+        if expected(r["value"])[0] == "accepted" and expected(r["value"])[2][-1]:
+            data = json.loads(r["value"])["data"]
+            for item in data["entities"]["urls"]:
+                long = item.get("expanded_url")
+                link = long if isinstance(long, str) and long else item["url"]
+                ids.setdefault(link, set()).add(data["id"])
+                last[link] = data["created_at"]
+    assert {r["link"]: (r["posts"], r["last_tweet_time"]) for r in ingest.shared_link_stats(lines).collect()} == {k: (len(v), last[k]) for k, v in ids.items()}
+
+
 @pytest.mark.parametrize("rows_per_range", [3, 1000])
 def test_arrival_is_dense_in_landing_order(spark, odd_dir, rows_per_range):
     lines = ingest.distinct_feed_lines(read_feed_lines_table(spark, odd_dir))

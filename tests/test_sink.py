@@ -1,4 +1,4 @@
-"""Serving tables: idempotent upserts, evolution and compaction."""
+"""Serving tables: repeated upserts, their order, and new fields."""
 
 from __future__ import annotations
 
@@ -6,25 +6,30 @@ import tempfile
 
 from conftest import rows_of
 from tagstream.operators import sink
-from tagstream.operators.sink import ServingTables
+from tagstream.streaming import output
 
 SCHEMA = "tag string, count bigint, last_tweet_time string"
 
 
-def test_upsert_replay_and_compaction(spark):
-    store = ServingTables(spark, tempfile.mkdtemp(prefix="tagstream-serving-"))
-    store.seed(spark.createDataFrame([("t", "a", 5, "x"), ("t", "b", 1, "y")], "table_name string, " + SCHEMA))
+def test_repeated_batches_change_nothing(spark):
+    root = tempfile.mkdtemp(prefix="tagstream-serving-")
+    output.seed_serving_tables(spark.createDataFrame([("t", "a", 5, "x"), ("t", "b", 1, "y")], "table_name string, " + SCHEMA), root)
     batch = spark.createDataFrame([("a", 6, "z"), ("c", 1, "w")], SCHEMA)
-    store.upsert(batch, "t", 0)
-    store.upsert(batch, "t", 0)
-    want = [("t", "a", 6, "z"), ("t", "b", 1, "y"), ("t", "c", 1, "w")]
-    assert rows_of(store.read("t")) == want
-    store.compact("t")
-    assert rows_of(store.read("t")) == want
-    store.upsert(spark.createDataFrame([("b", 2, "v")], SCHEMA), "t", 1)
-    assert rows_of(store.read("t")) == [("t", "a", 6, "z"), ("t", "b", 2, "v"), ("t", "c", 1, "w")]
-    plan = store.read("t")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "batch_id" in plan
+    output.write_upserts(batch, root, "t", 0)
+    output.write_upserts(batch, root, "t", 0)
+    assert rows_of(output.read_serving_table(spark, root, "t")) == [("t", "a", 6, "z"), ("t", "b", 1, "y"), ("t", "c", 1, "w")]
+    output.write_upserts(spark.createDataFrame([("b", 2, "v")], SCHEMA), root, "t", 1)
+    output.write_upserts(batch, root, "t", 0)
+    assert rows_of(output.read_serving_table(spark, root, "t")) == [("t", "a", 6, "z"), ("t", "b", 2, "v"), ("t", "c", 1, "w")]
+
+
+def test_updates_keep_the_fields_they_lack(spark):
+    root = tempfile.mkdtemp(prefix="tagstream-serving-")
+    output.write_upserts(spark.createDataFrame([("a", 1, "en"), ("b", 1, "de")], "tag string, count long, top_lang string"), root, "t", 0)
+    output.write_upserts(spark.createDataFrame([("a", 2)], "tag string, count long"), root, "t", 1)
+    output.write_upserts(spark.createDataFrame([("b", None)], "tag string, top_lang string"), root, "t", 2)
+    got = output.read_serving_tables(spark, root, ["t"], ["tag", "count", "top_lang"])
+    assert rows_of(got) == [("a", 2, "en"), ("b", 1, None)]
 
 
 def test_upsert_stats_small_changelog(spark):
@@ -75,16 +80,11 @@ def test_topic_with_a_line_break_does_not_match(spark):
     assert [r[0] for r in topics.select(sink.topic_matches("topic")).collect()] == [True, False]
 
 
-def test_largest_offset_wins_after_compaction(spark):
-    store = ServingTables(spark, tempfile.mkdtemp(prefix="tagstream-serving-"))
-    ordered = SCHEMA + ", place bigint"
-    store.upsert(spark.createDataFrame([("a", 10, "new", 10), ("b", 1, "y", 1)], ordered), "t", 0, order_col="place")
-    store.compact("t")
-    store.upsert(spark.createDataFrame([("a", 5, "old", 5)], ordered), "t", 1, order_col="place")
-    want = [("t", "a", 10, "new"), ("t", "b", 1, "y")]
-    assert rows_of(store.read("t")) == want
-    store.compact("t")
-    assert rows_of(store.read("t")) == want
+def test_largest_offset_wins_across_batches(spark):
+    root, ordered = tempfile.mkdtemp(prefix="tagstream-serving-"), SCHEMA + ", place bigint"
+    output.write_upserts(spark.createDataFrame([("a", 10, "new", 10), ("a", 9, "older", 9), ("b", 1, "y", 1)], ordered), root, "t", 0, "place")
+    output.write_upserts(spark.createDataFrame([("a", 5, "old", 5)], ordered), root, "t", 1, "place")
+    assert rows_of(output.read_serving_table(spark, root, "t")) == [("t", "a", 10, "new"), ("t", "b", 1, "y")]
 
 
 def test_upserts_add_new_fields_and_keep_others(spark):

@@ -7,14 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tagstream import schemas
 from tagstream.operators import ingest, sanitize, stats
-from tagstream.operators.sink import ServingTables
 from tagstream.sources.tables import read_feed_lines_table, read_posts, read_word_list
-from tagstream.streaming import jobs
+from tagstream.streaming import jobs, output
 
 
 def _scratch() -> str:
@@ -68,7 +68,7 @@ def test_sanitize_stream_resumes(spark, tables_dir, posts):
     _forget_last_commit(ck)
     _publish(second, watched, t)
     _run(jobs.run_sanitize_stream(spark, watched, words, out, ck))
-    got = jobs.read_batches(spark, out).select(*schemas.POST_COLUMNS)
+    got = output.read_batches(spark, out).select(*schemas.POST_COLUMNS)
     assert rows_of(got) == rows_of(sanitize.sanitize_posts(posts, words))
 
 
@@ -77,18 +77,76 @@ def test_stats_streams_resume(spark, which):
     posts = read_posts(spark, os.path.join(os.environ["TEST_DATA_DIR"], which))
     root = _scratch()
     watched, ck = f"{root}/in", f"{root}/ck"
-    store = ServingTables(spark, f"{root}/serving")
     first, second = _land_posts(spark, posts, 6)
     t = _publish(first, watched, 1_700_000_000)
-    for q in jobs.run_stats_streams(spark, watched, store, ck):
+    for q in jobs.run_stats_streams(spark, watched, f"{root}/serving", ck):
         _run(q)
     _forget_last_commit(f"{ck}/longterm")
     _forget_last_commit(f"{ck}/recent")
     _publish(second, watched, t)
-    for q in jobs.run_stats_streams(spark, watched, store, ck):
+    for q in jobs.run_stats_streams(spark, watched, f"{root}/serving", ck):
         _run(q)
-    assert rows_of(store.read(schemas.LONGTERM_TABLE).drop("table_name")) == rows_of(stats.hashtag_stats_longterm(posts))
-    assert rows_of(store.read(schemas.RECENT_TABLE).drop("table_name")) == rows_of(stats.hashtag_stats_recent_live(posts))
+    assert rows_of(output.read_serving_table(spark, f"{root}/serving", schemas.LONGTERM_TABLE).drop("table_name")) == rows_of(stats.hashtag_stats_longterm(posts))
+    assert rows_of(output.read_serving_table(spark, f"{root}/serving", schemas.RECENT_TABLE).drop("table_name")) == rows_of(stats.hashtag_stats_recent_live(posts))
+
+
+@pytest.mark.parametrize("place", ["before", "behind"])
+def test_chained_jobs_pass_on_every_post_once(spark, tables_dir, posts, monkeypatch, place):
+    """The first job dies before or behind the step that publishes a batch; the second reads in between."""
+    words = read_word_list(spark, tables_dir)
+    root = _scratch()
+    publish, deaths = output.publish_batch, []
+
+    def dying(df, path, batch_id, partition_by=None):
+        if path.endswith("/clean") and len(deaths) < 2:
+            deaths.append(batch_id)
+            if place == "before":
+                df.write.parquet(f"{path}/_unfinished/left-over")
+            else:
+                publish(df, path, batch_id, partition_by)
+            raise RuntimeError("the job ends here")
+        publish(df, path, batch_id, partition_by)
+
+    monkeypatch.setattr(jobs, "publish_batch", dying)
+    first, second = _land_posts(spark, posts, 4)
+    t = _publish(first, f"{root}/in", 1_700_000_000)
+    received = 0
+    for turn in range(4):
+        query = jobs.run_sanitize_stream(spark, f"{root}/in", words, f"{root}/clean", f"{root}/ck-clean")
+        if turn in (0, 2):
+            with pytest.raises(StreamingQueryException):
+                query.awaitTermination()
+            deaths.append(None)
+        else:
+            _run(query)
+            deaths.clear()
+            if turn == 1:
+                _publish(second, f"{root}/in", t)
+        if place == "before" and turn == 0:
+            continue
+        clean = jobs.read_post_stream(spark, f"{root}/clean", 100)
+        _run(jobs.consume_with(clean, lambda batch, i: publish(batch, f"{root}/received", i), f"{root}/ck-reader"))
+        received = spark.read.parquet(f"{root}/received").count()
+        assert received > 0
+    got = output.read_batches(spark, f"{root}/received").select(*schemas.POST_COLUMNS)
+    assert received == posts.count()
+    assert rows_of(got) == rows_of(sanitize.sanitize_posts(posts, words))
+
+
+def test_stored_totals_are_continued_once(spark):
+    # Invented totals and posts: "b" has no post, "c" no total, and tags of totals are taken as they are.
+    root = _scratch()
+    totals = [("a", 10, "stored"), ("b", 5, "stored"), ("A", 1, "stored")]
+    spark.createDataFrame(totals, "tag string, count long, last_tweet_time string").write.parquet(f"{root}/totals")
+    when = dt.datetime(2025, 6, 2, 12)
+    rows = [(i, when, str(i), "en", "", f"t{i}", tags, [], []) for i, tags in enumerate([["a"], ["A", "c"], ["a", "A"], []])]
+    for row in rows:
+        spark.createDataFrame([row], schemas.POSTS).write.mode("append").parquet(f"{root}/in")
+        _run(jobs.run_continued_stats(spark, f"{root}/in", f"{root}/totals", f"{root}/serving", f"{root}/ck"))
+        _forget_last_commit(f"{root}/ck")
+    _run(jobs.run_continued_stats(spark, f"{root}/in", f"{root}/totals", f"{root}/serving", f"{root}/ck"))
+    got = output.read_serving_table(spark, f"{root}/serving", schemas.LONGTERM_TABLE).select("tag", "count", "last_tweet_time")
+    assert rows_of(got) == [("A", 1, "stored"), ("a", 13, "t2"), ("b", 5, "stored"), ("c", 1, "t1")]
 
 
 def test_changelog_stream(spark, posts):
@@ -167,11 +225,11 @@ def test_ingest_stream_resumes(spark, tables_dir):
     _forget_last_commit(ck)
     land(names[half:])
     _run(jobs.run_ingest_stream(spark, landing, posts_out, rejects_out, ck, max_files_per_trigger=5, arrivals=arrivals))
-    got = jobs.read_batches(spark, posts_out).select(*ingest.INGESTED_COLUMNS)
+    got = output.read_batches(spark, posts_out).select(*ingest.INGESTED_COLUMNS)
     assert rows_of(got) == rows_of(ingest.ingest_feed(lines))
     rejects = spark.read.parquet(rejects_out).select("file_name", "line_no", "value", "reason")
     assert rows_of(rejects) == rows_of(ingest.feed_rejects(lines))
-    seqs = jobs.read_batches(spark, posts_out).orderBy("seq").select("file_name", "line_no", "ingest_ts").collect()
+    seqs = output.read_batches(spark, posts_out).orderBy("seq").select("file_name", "line_no", "ingest_ts").collect()
     assert [(r["ingest_ts"], r["file_name"], r["line_no"]) for r in seqs] == sorted(
         (r["ingest_ts"], r["file_name"], r["line_no"]) for r in seqs
     )
@@ -232,14 +290,13 @@ def test_stats_sink_stream(spark, which):
     staged = f"{root}/staged"
     changelog.repartitionByRange(4, "record_ts").write.parquet(staged)
     paths = sorted(os.path.join(staged, p) for p in os.listdir(staged) if p.endswith(".parquet"))
-    store = ServingTables(spark, f"{root}/serving")
-    store.seed(serving)
+    output.seed_serving_tables(serving, f"{root}/serving")
     t = _publish(paths[:2], f"{root}/in", 1_700_000_000)
-    _run(jobs.run_stats_sink(spark, f"{root}/in", store, f"{root}/ck"))
+    _run(jobs.run_stats_sink(spark, f"{root}/in", f"{root}/serving", f"{root}/ck"))
     _forget_last_commit(f"{root}/ck")
     _publish(paths[2:], f"{root}/in", t)
-    _run(jobs.run_stats_sink(spark, f"{root}/in", store, f"{root}/ck"))
+    _run(jobs.run_stats_sink(spark, f"{root}/in", f"{root}/serving", f"{root}/ck"))
     want = sink.upsert_stats(serving, changelog)
     tables = [r["table_name"] for r in want.select("table_name").distinct().collect()]
-    got = store.read_many(tables, ["table_name", "tag", "count", "last_tweet_time", "top_lang"])
+    got = output.read_serving_tables(spark, f"{root}/serving", tables, ["table_name", "tag", "count", "last_tweet_time", "top_lang"])
     assert rows_of(got) == rows_of(want)
