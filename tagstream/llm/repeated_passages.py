@@ -11,6 +11,10 @@ stretch.  The words before the stretch and behind it are sorted together with
 those of all documents that share its edge; the nearest other documents in that
 order have the longest match, and the stretch is extended by it to the left and to
 the right.
+
+A stretch may be put together from shorter matches with different documents.  So in
+the end every window of ``min_words`` in it must occur in another document's
+stretch.  Equal stretches are compared once, whatever the number of documents.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.shared import written
-from tagstream.llm.textarrays import split_words, text_slices, window_hashes
+from tagstream.llm.textarrays import mix, split_words, text_slices, window_hashes
 
 SPACING, RUN = 20, 5
 
@@ -62,6 +66,7 @@ def _suffixes(docs: DataFrame, prefix: int) -> DataFrame:
 def _edges(marked: DataFrame, prefix: int) -> DataFrame:
     """Join touching shared suffixes of (doc_id, text, marks) to stretches first..last, with the words around them.
 
+    Each stretch has a row without a key too, which holds its words and SPACING more on both sides.
     A document whose own stretch goes on at a place where another's ends still has
     a row there (``own`` is false), as the other is compared with it.
     """
@@ -88,6 +93,7 @@ def _edges(marked: DataFrame, prefix: int) -> DataFrame:
                     stretch = np.cumsum(new) - 1
                     first, last = at[new][stretch], at[old][stretch] + prefix
                     doc = batch.column(0)[text.first_row + i].as_py()
+                    out += [(doc, first[j], last[j], None, None, own[max(0, first[j] - SPACING) : last[j] + SPACING].tobytes(), True) for j in np.flatnonzero(new)]
                     out += [(doc, first[j], last[j], True, key[j], own[max(0, at[j] - SPACING) : at[j]][::-1].tobytes(), new[j]) for j in np.flatnonzero(is_first)]
                     out += [(doc, first[j], last[j], False, key[j], own[at[j] + prefix :][:SPACING].tobytes(), old[j]) for j in np.flatnonzero(is_last)]
             columns = zip(*out, strict=True) if out else ((),) * len(kinds)
@@ -154,6 +160,40 @@ def _extensions(edges: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "doc_id long, first int, last int, is_left boolean, more int")
 
 
+def _windows(stretches: DataFrame, width: int) -> DataFrame:
+    """(window, text_key, lo, hi, at): the hash of every ``width`` words of ``stretches`` (text_key, lo, hi, words)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, words in enumerate(batch.column(3)):
+                found = window_hashes(mix(np.frombuffer(words.as_py(), ">u4").astype(np.uint64)), width)
+                same = pa.array(np.full(len(found), i))
+                yield pa.record_batch(
+                    [pa.array(found.view(np.int64)), *(batch.column(c).take(same) for c in range(3)), pa.array(np.arange(len(found), dtype=np.int32))],
+                    names=["window", "text_key", "lo", "hi", "at"],
+                )
+
+    return stretches.select("text_key", "lo", "hi", "words").mapInArrow(run, "window long, text_key long, lo long, hi long, at int")
+
+
+def _confirmed(stretches: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, first_word, n_words): the parts of ``stretches`` (doc_id, start, n, words) whose windows other documents have."""
+    stretches = written(stretches.withColumn("text_key", F.xxhash64("words")), "shared-stretches")
+    texts = written(stretches.groupBy("text_key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.first("words").alias("words")), "stretch-texts")
+    windows = written(_windows(texts, min_words), "stretch-windows")
+    shared = windows.groupBy("window").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo < hi").select("window")
+    # Texts that two documents have are shared as a whole; of the others the shared windows are put together.
+    in_text = Window.partitionBy("text_key").orderBy("at")
+    begins = F.coalesce(F.col("at") > F.lag("at").over(in_text) + min_words, F.lit(True)).cast("int")
+    parts = (
+        windows.where("lo = hi").join(shared, "window", "left_semi").select("text_key", "at", begins.alias("begins"))
+        .withColumn("part", F.sum("begins").over(in_text)).groupBy("text_key", "part")
+        .agg(F.min("at").alias("at"), (F.max("at") - F.min("at") + min_words).alias("length"))
+    )
+    whole = stretches.join(texts.where("lo < hi"), "text_key", "left_semi").select("doc_id", "start", "n")
+    return whole.union(stretches.join(parts, "text_key").select("doc_id", F.col("start") + F.col("at"), "length")).toDF("doc_id", "first_word", "n_words")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """(doc_id, first_word, n_words): each stretch of a document of ``min_words`` or more that other documents contain.
 
@@ -179,10 +219,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ends = marks.groupBy("key").agg(F.max("starts").alias("starts"), F.max("stops").alias("stops")).where("starts or stops")
     marks = marks.drop("starts", "stops").join(ends, "key", "left").fillna(False, ["starts", "stops"])
     marks = marks.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "key", "starts", "stops"))).alias("marks"))
-    edges = _edges(docs.join(written(marks, "shared-marks"), "doc_id"), prefix)
-    more = _extensions(edges).groupBy("doc_id", "first", "last").agg(
+    edges = written(_edges(docs.join(written(marks, "shared-marks"), "doc_id"), prefix), "shared-edges")
+    more = _extensions(edges.where("key is not null")).groupBy("doc_id", "first", "last").agg(
         F.max(F.when(F.col("is_left"), F.col("more"))).alias("left"), F.max(F.when(~F.col("is_left"), F.col("more"))).alias("right")
     )
-    return more.select(
-        "doc_id", (F.col("first") - F.col("left")).alias("first_word"), F.expr("last - first + left + right").alias("n_words")
-    ).where(F.col("n_words") >= min_words)
+    extended = edges.where("key is null").select("doc_id", "first", "last", "around").join(more, ["doc_id", "first", "last"])
+    stretches = extended.withColumn("n", F.expr("last - first + left + right")).where(F.col("n") >= min_words).select(
+        "doc_id", F.expr("first - left").alias("start"), "n", F.expr(f"substring(around, 1 + 4 * (least(first, {SPACING}) - left), 4 * n)").alias("words")
+    )
+    return _confirmed(stretches, min_words)

@@ -85,6 +85,21 @@ def test_passages_that_a_document_repeats(spark, batch_rows):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
+def test_overlapping_short_passages_are_not_shared(spark):
+    rng, rows = random.Random(5), []
+    for case in range(40):
+        # Two passages of 45 words that overlap, each in a document of its own.
+        words, step = prose(1000 + case, 90), rng.randint(1, 44)
+        other = [prose(2000 + 10 * case + i, 30) for i in range(6)]
+        for i, own in enumerate((words[: 45 + step], words[:45], words[step : 45 + step])):
+            rows.append((10 * case + i, " ".join([*other[2 * i], *own, *other[2 * i + 1]])))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.collect() == []
+    # With longer ones only the parts that reach 50 words by themselves count.
+    longer = [(i, " ".join([*prose(3000 + i, 40), *prose(9, 200)[a:b], *prose(4000 + i, 40)])) for i, (a, b) in enumerate([(0, 160), (0, 70), (45, 99), (90, 139), (95, 160)])]
+    assert_passages_cover_what_documents_share(spark.createDataFrame(longer, "doc_id long, text string"))
+
+
 def test_contamination_equals_search(spark, docs):
     items = [(1, " ".join(prose(2, 60)[5:30])), (2, "ONE"), (3, None), (4, "!"), (None, "one")]
     bench = spark.createDataFrame(items, "item_id long, text string")
