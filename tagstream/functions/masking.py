@@ -8,6 +8,7 @@ made of ``[a-z0-9_]`` can ever match.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -34,14 +35,22 @@ def is_usable_word(word: Column | str) -> Column:
     return _col(word).rlike(USABLE_WORD_PATTERN)
 
 
-def listed_tokens(text: Column | str, words: Sequence[str]) -> Column:
-    """The tokens of ``text`` whose lower-case form is one of ``words``, in order."""
-    if not words:
-        return F.array().cast("array<string>")
-    return F.filter(tokenize(text), lambda t: F.lower(t).isin(list(words)))
+def is_listed(token: str, words: Sequence[str]) -> str:
+    """SQL: whether the lower-case form of ``token``, an SQL expression, is one of ``words``.
 
+    Spark keeps the words as a hash set, so a long list costs no more per token than
+    a short one.  They are given as SQL text because that is read in one piece.
+    """
+    usable = [f"'{word}'" for word in words if re.fullmatch("[a-z0-9_]+", word)]
+    return f"lower({token}) in ({', '.join(usable)})" if usable else "false"
+
+
+def listed_tokens(text: str, words: Sequence[str]) -> Column:
+    """The tokens of column ``text`` whose lower-case form is one of ``words``, in order."""
+    return F.expr(f"filter(regexp_extract_all(coalesce(`{text}`, ''), '{TOKEN_PATTERN}', 0), token -> {is_listed('token', words)})")
 
-def mask_last(text: Column | str, words: Sequence[str]) -> Column:
+
+def mask_last(text: str, words: Sequence[str]) -> Column:
     """Mask the way the language-filter job does.
 
     Take the last listed token in text order and replace every case-sensitive
@@ -50,29 +59,15 @@ def mask_last(text: Column | str, words: Sequence[str]) -> Column:
     ``**** ****ing`` and ``darn it, heck`` (both listed) gives ``darn it, ****``.
     Text without a listed token, empty text and null pass through.
     """
-    col = _col(text)
-    if not words:
-        return col
-    last = F.try_element_at(listed_tokens(col, words), F.lit(-1))
-    return F.when(last.isNull(), col).otherwise(F.replace(col, last, F.lit(MASK)))
-
-
-def whole_word_regex(words: Sequence[str]) -> str | None:
-    """A Java regex matching any listed word as a whole token, ASCII case-insensitive."""
-    usable = sorted({w for w in words if w and w.isascii() and all(c.isalnum() or c == "_" for c in w) and w == w.lower()})
-    if not usable:
-        return None
-    return r"(?<![A-Za-z0-9_])(?i:" + "|".join(usable) + r")(?![A-Za-z0-9_])"
+    last = F.try_element_at(listed_tokens(text, words), F.lit(-1))
+    return F.coalesce(F.replace(text, last, F.lit(MASK)), text)
 
 
-def mask_all(text: Column | str, words: Sequence[str]) -> Column:
+def mask_all(text: str, words: Sequence[str]) -> Column:
     """Replace every listed whole token by ``****``, keeping everything else.
 
     ``Darn darn`` gives ``**** ****``, ``darn darning`` gives ``**** darning``,
     ``édarn`` gives ``é****`` and ``darn_it`` is unchanged.
     """
-    col = _col(text)
-    pattern = whole_word_regex(words)
-    if pattern is None:
-        return col
-    return F.regexp_replace(col, F.lit(pattern), F.lit(MASK))
+    masked = f"if({is_listed('run', words)}, '{MASK}', run)"
+    return F.expr(f"array_join(transform(regexp_extract_all(`{text}`, '{RUN_PATTERN}', 0), run -> {masked}), '')")

@@ -14,24 +14,15 @@ that, however the numbers are spread, and ranges without posts cost nothing.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 
-_RANGE = "__seq_range"
-
+#: Ranges of a running sum end at some of so many quantiles.
+QUANTILES = 200
 
-def seq_range_plan(df: DataFrame, order_col: str, rows_per_range: int) -> tuple[int, int, int]:
-    """Return (lowest value, range width, number of ranges) for ``order_col``."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 0, 1, 1
-    ranges = max(1, math.ceil(row["n"] / max(1, rows_per_range)))
-    width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / ranges))
-    return int(row["lo"]), int(width), int(math.ceil((row["hi"] - row["lo"] + 1) / width))
+_RANGE = "__seq_range"
 
 
 def _range_col(order_col: str, lo: int, width: int) -> Column:
@@ -97,16 +88,18 @@ def running_sum(
     """Add ``out_col``: the sum of ``value_col`` over rows up to this one in ``order_cols`` order.
 
     ``range_col`` is a whole-number column that never decreases along
-    ``order_cols`` (normally the first of them); rows are split into ranges of
-    it, each summed by its own window, plus the total of all earlier ranges.
-    With ``inclusive=False`` only strictly earlier rows count (0 for the first).
+    ``order_cols`` (normally the first of them); rows are split at quantiles of it
+    into ranges of about ``rows_per_range``, each summed by its own window, plus the
+    total of all earlier ranges.  Rows with the same value stay together.  With ``inclusive=False`` only strictly earlier rows count (0 for the first).
     """
     frame_end = 0 if inclusive else -1
-    lo, width, ranges = seq_range_plan(df, range_col, rows_per_range)
-    if ranges <= 1:
-        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(w), F.lit(0)))
-    ranged = df.withColumn(_RANGE, _range_col(range_col, lo, width))
+    grid = [F.lit(i / QUANTILES) for i in range(1, QUANTILES + 1)]
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(range_col, F.array(*grid), 10 * QUANTILES).alias("values")).first()
+    step = max(1, QUANTILES * rows_per_range // max(1, found["n"]))
+    cuts = (found["values"] or [])[step - 1 :: step]
+    # Rows up to the first cut are range 0, those up to the second range 1, and so on.
+    limits = F.array(*(F.lit(int(cut)) for cut in sorted(set(cuts)))).cast("array<bigint>")
+    ranged = df.withColumn(_RANGE, F.size(F.filter(limits, lambda cut: cut < F.col(range_col))))
     per_range = ranged.groupBy(_RANGE).agg(F.sum(value_col).alias("__s"))
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_range.select(_RANGE, F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__prior_ranges"))

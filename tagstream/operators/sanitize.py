@@ -2,10 +2,8 @@
 
 The list is the set of non-empty entries used verbatim; only entries made of
 ``[a-z0-9_]`` can equal the lower-case form of a token, so only those are kept.
-A list of up to ``MAX_INLINE_WORDS`` entries is compiled into the masking
-expression itself (a hash-set lookup per token, no shuffle: masking is then a
-projection fused into the scan stage).  A longer list is joined with the
-tokens instead.
+They become a hash set inside the masking expression: masking is a projection
+fused into the scan stage, without a shuffle, whatever the length of the list.
 """
 
 from __future__ import annotations
@@ -14,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.masking import (
-    MASK,
-    RUN_PATTERN,
+    is_listed,
     is_usable_word,
     mask_all,
     mask_last,
@@ -23,22 +20,18 @@ from tagstream.functions.masking import (
 )
 from tagstream.schemas import POST_COLUMNS
 
-MAX_INLINE_WORDS = 20_000
+#: A list of more words is refused, as every task holds all of them.
+MAX_WORDS = 1_000_000
 
 MODE_LAST = "last"
 MODE_ALL = "all"
 
 
-def usable_words_frame(word_list: DataFrame) -> DataFrame:
-    """Distinct list entries that can match a token, one ``word`` column."""
-    return word_list.filter(is_usable_word("word")).select("word").distinct()
-
-
-def inline_words(word_list: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> list[str] | None:
-    """The usable entries as a sorted list when there are at most ``max_inline``; else None."""
-    rows = usable_words_frame(word_list).limit(max_inline + 1).collect()
-    if len(rows) > max_inline:
-        return None
+def listed_words(word_list: DataFrame) -> list[str]:
+    """The distinct list entries that can match a token, sorted."""
+    rows = word_list.filter(is_usable_word("word")).select("word").distinct().limit(MAX_WORDS + 1).collect()
+    if len(rows) > MAX_WORDS:
+        raise ValueError(f"the word list has more than {MAX_WORDS} usable entries")
     return sorted(r["word"] for r in rows)
 
 
@@ -58,26 +51,23 @@ def post_tokens(posts: DataFrame) -> DataFrame:
     )
 
 
-def _hits(posts: DataFrame, word_list: DataFrame, max_inline: int) -> DataFrame:
+def _hits(posts: DataFrame, word_list: DataFrame) -> DataFrame:
     """(seq, lang, position, token, word) for every listed token."""
-    words = inline_words(word_list, max_inline)
-    tokens = posts.select("seq", "lang", F.posexplode(tokenize("text")).alias("pos", "token")).select(
+    tokens = posts.select("seq", "lang", F.posexplode(tokenize("text")).alias("pos", "token"))
+    return tokens.where(is_listed("token", listed_words(word_list))).select(
         "seq", "lang", (F.col("pos") + 1).cast("int").alias("position"), "token", F.lower("token").alias("word")
     )
-    if words is not None:
-        return tokens.filter(F.col("word").isin(words) if words else F.lit(False))
-    return tokens.join(usable_words_frame(word_list), "word").select("seq", "lang", "position", "token", "word")
 
 
-def listed_word_hits(posts: DataFrame, word_list: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+def listed_word_hits(posts: DataFrame, word_list: DataFrame) -> DataFrame:
     """Every token whose lower-case form is a listed word."""
-    return _hits(posts, word_list, max_inline).select("seq", "position", "token", "word")
+    return _hits(posts, word_list).select("seq", "position", "token", "word")
 
 
-def listed_word_counts(posts: DataFrame, word_list: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+def listed_word_counts(posts: DataFrame, word_list: DataFrame) -> DataFrame:
     """Per listed word: hits, posts with a hit and languages of those posts."""
     return (
-        _hits(posts, word_list, max_inline)
+        _hits(posts, word_list)
         .groupBy("word")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
@@ -87,37 +77,7 @@ def listed_word_counts(posts: DataFrame, word_list: DataFrame, max_inline: int =
     )
 
 
-def _masked_by_join(posts: DataFrame, word_list: DataFrame, mode: str) -> DataFrame:
-    """(seq, masked) for posts whose text changes, computed by joining tokens with the list."""
-    words = usable_words_frame(word_list)
-    if mode == MODE_LAST:
-        last = (
-            posts.select("seq", F.posexplode(tokenize("text")).alias("pos", "token"))
-            .join(words, F.lower(F.col("token")) == F.col("word"))
-            .groupBy("seq")
-            .agg(F.max_by("token", "pos").alias("last"))
-        )
-        return posts.select("seq", "text").join(last, "seq").select(
-            "seq", F.replace(F.col("text"), F.col("last"), F.lit(MASK)).alias("masked")
-        )
-    runs = posts.select(
-        "seq", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(RUN_PATTERN), 0)).alias("pos", "run")
-    )
-    marked = runs.join(words, F.lower(F.col("run")) == F.col("word"), "left").select(
-        "seq", "pos", F.when(F.col("word").isNotNull(), F.lit(MASK)).otherwise(F.col("run")).alias("piece"),
-        F.col("word").isNotNull().alias("hit"),
-    )
-    return (
-        marked.groupBy("seq")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "piece"))).alias("pieces"), F.max("hit").alias("any_hit"))
-        .filter("any_hit")
-        .select("seq", F.array_join(F.transform("pieces", lambda p: p["piece"]), "").alias("masked"))
-    )
-
-
-def sanitize_posts(
-    posts: DataFrame, word_list: DataFrame, mode: str = MODE_LAST, max_inline: int = MAX_INLINE_WORDS
-) -> DataFrame:
+def sanitize_posts(posts: DataFrame, word_list: DataFrame, mode: str = MODE_LAST) -> DataFrame:
     """Mask listed words in ``text``; every other column and every row is kept.
 
     ``mode="last"`` masks as the language-filter job does (see
@@ -126,17 +86,8 @@ def sanitize_posts(
     """
     if mode not in (MODE_LAST, MODE_ALL):
         raise ValueError(f"unknown mode {mode!r}")
-    words = inline_words(word_list, max_inline)
-    cols = [c for c in posts.columns]
-    if words is not None:
-        masker = mask_last if mode == MODE_LAST else mask_all
-        return posts.withColumn("text", masker("text", words)).select(*cols)
-    masked = _masked_by_join(posts, word_list, mode)
-    return (
-        posts.join(masked, "seq", "left")
-        .withColumn("text", F.coalesce(F.col("masked"), F.col("text")))
-        .select(*cols)
-    )
+    masker = mask_last if mode == MODE_LAST else mask_all
+    return posts.withColumn("text", masker("text", listed_words(word_list)))
 
 
 def transform_values(posts: DataFrame, fn) -> DataFrame:
@@ -157,15 +108,10 @@ def without_accounts(posts: DataFrame) -> DataFrame:
     })
 
 
-def masked_posts_by_lang(posts: DataFrame, word_list: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+def masked_posts_by_lang(posts: DataFrame, word_list: DataFrame) -> DataFrame:
     """Per language: posts, posts changed by each mask mode, and posts where the modes disagree."""
-    words = inline_words(word_list, max_inline)
-    if words is not None:
-        both = posts.select("lang", "text", mask_last("text", words).alias("m_last"), mask_all("text", words).alias("m_all"))
-    else:
-        last = sanitize_posts(posts, word_list, MODE_LAST, max_inline).select("seq", F.col("text").alias("m_last"))
-        every = sanitize_posts(posts, word_list, MODE_ALL, max_inline).select("seq", F.col("text").alias("m_all"))
-        both = posts.select("seq", "lang", "text").join(last, "seq").join(every, "seq")
+    words = listed_words(word_list)
+    both = posts.select("lang", "text", mask_last("text", words).alias("m_last"), mask_all("text", words).alias("m_all"))
     return both.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("text") != F.col("m_last")).alias("changed_last"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tagstream.operators import stats
-from tagstream.operators.ordered import running_count, running_max
+from tagstream.operators.ordered import running_count, running_max, running_sum
 from tagstream.sources.tables import read_posts
 
 
@@ -41,3 +41,13 @@ def test_ranges_stay_small_when_numbers_come_in_far_apart_batches(spark):
     posts = spark.range(4000).selectExpr("id div 1000 * 1099511627776 + id % 1000 as seq", "id as value")
     got = running_max(posts, "seq", "value", "m", rows_per_range=300)
     assert got.where("m = value").count() == 4000
+
+
+@pytest.mark.parametrize("rows_per_range", [1, 7, 1000])
+def test_sums_of_values_that_come_in_bursts(spark, rows_per_range):
+    rows = [(t, i, i % 5) for i, t in enumerate([0] * 20 + [10**12 + k // 3 for k in range(30)] + [10**15])]
+    df = spark.createDataFrame(rows, "t long, i long, value long")
+    for inclusive in (True, False):
+        found = {r.i: r.total for r in running_sum(df, ["t", "i"], "t", "value", "total", inclusive, rows_per_range).collect()}
+        assert found == {i: sum(v for *_, v in rows[: i + inclusive]) for i in range(len(rows))}
+    assert running_sum(df.limit(0), ["t", "i"], "t", "value", "total").count() == 0

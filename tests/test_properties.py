@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -62,16 +63,25 @@ def test_masking_changes_only_text(spark, tables_dir):
     assert rows_of(masked.select(*rest)) == rows_of(posts.select(*rest))
 
 
-def test_long_word_lists_join_instead(spark, odd_dir):
+def test_long_word_lists_mask_alike(spark, odd_dir):
     from tagstream.operators import sanitize
     from tagstream.sources.tables import read_word_list
 
     posts = read_posts(spark, odd_dir)
     words = read_word_list(spark, odd_dir)
+    # Made-up words that no post has.
+    long = words.select("line_no", "word").union(spark.range(50_000).selectExpr("cast(id as int)", "concat('zz_', id, '_zz')"))
     for mode in (sanitize.MODE_LAST, sanitize.MODE_ALL):
-        inline = sanitize.sanitize_posts(posts, words, mode)
-        joined = sanitize.sanitize_posts(posts, words, mode, max_inline=0)
-        assert rows_of(joined) == rows_of(inline)
-    assert rows_of(sanitize.listed_word_hits(posts, words, max_inline=0)) == rows_of(sanitize.listed_word_hits(posts, words))
-    assert rows_of(sanitize.listed_word_counts(posts, words, max_inline=0)) == rows_of(sanitize.listed_word_counts(posts, words))
-    assert rows_of(sanitize.masked_posts_by_lang(posts, words, max_inline=0)) == rows_of(sanitize.masked_posts_by_lang(posts, words))
+        assert rows_of(sanitize.sanitize_posts(posts, long, mode)) == rows_of(sanitize.sanitize_posts(posts, words, mode))
+    for report in (sanitize.listed_word_hits, sanitize.listed_word_counts, sanitize.masked_posts_by_lang):
+        assert rows_of(report(posts, long)) == rows_of(report(posts, words))
+
+
+def test_too_long_a_word_list_is_refused(spark, monkeypatch):
+    from tagstream.operators import sanitize
+
+    monkeypatch.setattr(sanitize, "MAX_WORDS", 2)
+    words = spark.createDataFrame([("a",), ("b",), ("b",), ("No!",)], "word string")
+    assert sanitize.listed_words(words) == ["a", "b"]
+    with pytest.raises(ValueError, match="more than 2"):
+        sanitize.listed_words(words.union(spark.createDataFrame([("c",)], "word string")))
