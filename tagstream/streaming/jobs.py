@@ -12,12 +12,13 @@ aggregation) or to each micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -408,6 +409,18 @@ def run_changelog_publisher(
     return _start(writer, checkpoint, available_now, None)
 
 
+def _earlier_stream_time(spark: SparkSession, out: str, batch_id: int) -> int | None:
+    """The stream time, in microseconds, that the batches before this one had reached."""
+    if not batch_id:
+        return None
+    return spark.read.schema("stream_us long").parquet(f"{out}/clock/batch_id={batch_id - 1}").first()["stream_us"]
+
+
+def _publish_stream_time(batch: DataFrame, earlier_us: int | None, out: str, batch_id: int) -> None:
+    reached = F.greatest(F.max(F.unix_micros("ingest_ts")), F.lit(earlier_us).cast("long"))
+    publish_batch(batch.agg(reached.alias("stream_us")), f"{out}/clock", batch_id)
+
+
 def run_hopping_stream(
     spark: SparkSession,
     posts_in: str,
@@ -426,13 +439,9 @@ def run_hopping_stream(
     """
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if batch_id > 0:
-            clock = batch.sparkSession.read.schema("stream_us long").parquet(f"{out}/clock/batch_id={batch_id - 1}")
-            earlier = clock.first()["stream_us"]
+        earlier = _earlier_stream_time(spark, out, batch_id)
         publish_batch(stats.late_window_counts(batch, earlier_us=earlier), f"{out}/windows", batch_id)
-        reached = F.greatest(F.max(F.unix_micros("ingest_ts")), F.lit(earlier).cast("long"))
-        publish_batch(batch.agg(reached.alias("stream_us")), f"{out}/clock", batch_id)
+        _publish_stream_time(batch, earlier, out, batch_id)
 
     posts = read_post_stream(spark, posts_in, max_files_per_trigger)
     return _start(posts.writeStream.foreachBatch(count), checkpoint, available_now, processing_time)
@@ -469,16 +478,44 @@ def run_tail_text(spark: SparkSession, posts_in: str, checkpoint: str, available
 
 # ---- de-duplication ----------------------------------------------------------------
 
-def deduplicate_post_stream(posts: DataFrame) -> DataFrame:
-    """Drop the producer's repeated deliveries from a post stream, keeping state for every id seen.
+def run_deduplicate_stream(
+    spark: SparkSession,
+    posts_in: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    memory: dt.timedelta = dt.timedelta(days=1),
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Drop the producer's repeated deliveries; the posts kept go to ``out``/posts.
 
-    Spark's streaming de-duplication keeps one row per id in its state store,
-    so a later delivery of an id from an earlier micro-batch is dropped.  When
-    two deliveries of one id arrive in the same micro-batch the one kept is
-    not chosen by seq; the batch job :func:`tagstream.operators.analytics.deduplicate_posts`
-    always keeps the smallest seq.
+    A post is a repeat if its id came less than ``memory`` of stream time before, in
+    a repeat or not.  This is decided row by row, so the first delivery is the one
+    kept and the result does not depend on how the stream is cut into micro-batches.
+    Each batch stores when it last saw each of its ids; later batches read only what
+    is not older than ``memory``.
     """
-    return posts.dropDuplicates(["id"])
+    memory_us = memory // dt.timedelta(microseconds=1)
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        earlier = _earlier_stream_time(spark, out, batch_id)
+        time = F.greatest(F.unix_micros("stream_time"), F.lit(earlier).cast("long"))
+        timed = stats.with_stream_time(batch).withColumn("stream_us", time).drop("stream_time")
+        before = F.lag("stream_us").over(Window.partitionBy("id").orderBy("seq"))
+        timed = timed.withColumn("seen_us", before)
+        if earlier is not None:
+            remembered = spark.read.schema("id string, last_us long, batch_id long").parquet(f"{out}/seen")
+            remembered = remembered.where((F.col("batch_id") < batch_id) & (F.col("last_us") > earlier - memory_us))
+            timed = timed.join(remembered.groupBy("id").agg(F.max("last_us").alias("last_us")), "id", "left")
+            timed = timed.withColumn("seen_us", F.coalesce("seen_us", "last_us"))
+        kept = timed.where(F.coalesce(F.col("stream_us") - F.col("seen_us") >= memory_us, F.lit(True)))
+        publish_batch(kept.select(batch.columns), f"{out}/posts", batch_id)
+        publish_batch(timed.groupBy("id").agg(F.max("stream_us").alias("last_us")), f"{out}/seen", batch_id)
+        _publish_stream_time(batch, earlier, out, batch_id)
+
+    posts = read_post_stream(spark, posts_in, max_files_per_trigger)
+    return _start(posts.writeStream.foreachBatch(keep_first), checkpoint, available_now, processing_time)
 
 
 # ---- the statistics sink --------------------------------------------------------------

@@ -266,16 +266,27 @@ def test_observed_metrics(spark, posts):
         assert totals[k] == want[k]
 
 
-def test_dedup_stream_drops_later_deliveries(spark, tables_dir, posts):
-    root = _scratch()
-    first, second = _land_posts(spark, posts, 6)
-    _publish(first + second, f"{root}/in", 1_700_000_000)
-    stream = jobs.deduplicate_post_stream(jobs.read_post_stream(spark, f"{root}/in"))
-    q = stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
-    _run(q)
-    got = spark.read.parquet(f"{root}/out")
-    assert got.count() == posts.select("id").distinct().count()
-    assert got.select("id").distinct().count() == got.count()
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_repeats_are_forgotten_after_a_day(spark, files_per_batch):
+    # Invented deliveries: (hour of ingest_ts, id) in order of seq; late rows do not turn the stream time back.
+    deliveries = [(0, "a"), (1, "a"), (20, "b"), (24, "a"), (3, "a"), (44, "b"), (47, "a"), (48, "c"), (71, "a"), (5, "c"), (96, "a"), (96, "c"), (120, "c")]
+    start, root = dt.datetime(2025, 6, 2), _scratch()
+    rows = [(i, start + dt.timedelta(hours=h), key, "en", f"t{i}", "", [], [], []) for i, (h, key) in enumerate(deliveries)]
+    want, seen, time = [], {}, -1
+    for i, (hour, key) in enumerate(deliveries):
+        time = max(time, hour)
+        if key not in seen or time - seen[key] >= 24:
+            want.append(i)
+        seen[key] = time
+    for i in range(0, len(rows), 2):
+        spark.createDataFrame(rows[i : i + 2], schemas.POSTS).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        if i in (4, 8):
+            _run(jobs.run_deduplicate_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ck", files_per_batch))
+            _forget_last_commit(f"{root}/ck")
+    _run(jobs.run_deduplicate_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ck", files_per_batch))
+    got = output.read_batches(spark, f"{root}/out/posts").orderBy("seq").select(*schemas.POST_COLUMNS)
+    assert rows_of(got) == rows_of(spark.createDataFrame([rows[i] for i in want], schemas.POSTS))
+    assert 3 < len(want) < len(rows)
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
