@@ -35,12 +35,20 @@ def running_count(
     order_col: str,
     out_col: str,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    before: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the 1-based position of each row within its key in ``order_col`` order."""
+    """Add ``out_col``: the 1-based position of each row within its key in ``order_col`` order.
+
+    ``before`` (``keys``, ``out_col``), one row per key, holds counts to go on from.
+    """
     ranged = df.withColumn(_RANGE, _range_col(order_col, 0, rows_per_range))
     per_range = ranged.groupBy(*keys, _RANGE).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(*keys, _RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__prior_ranges"))
+    if before is not None:
+        reached = before.select(*keys, F.col(out_col).alias("__before"))
+        total = F.col("__prior_ranges") + F.coalesce("__before", F.lit(0))
+        offsets = offsets.join(reached, keys, "left").select(*keys, _RANGE, total.alias("__prior_ranges"))
     inner = Window.partitionBy(*keys, _RANGE).orderBy(order_col)
     return (
         ranged.join(offsets, [*keys, _RANGE])

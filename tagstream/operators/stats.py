@@ -30,6 +30,9 @@ DEFAULT_LATENESS = dt.timedelta(hours=24)
 
 STATS_COLUMNS = ["tag", "count", "last_tweet_time"]
 WINDOW_STATS_COLUMNS = ["window_start", "window_end", "tag", "count", "last_tweet_time"]
+#: What :func:`minute_counts` and :func:`late_window_counts` return.
+MINUTE_COUNTS = "tag string, slot timestamp, bseq long, n long, p struct<seq: long, ingest_ts: timestamp, created_at: string>"
+WINDOW_COUNTS = "window_start timestamp, tag string, count long, last struct<seq: long, created_at: string>"
 
 
 def _us(delta: dt.timedelta) -> int:
@@ -188,10 +191,26 @@ def admitted_pairs(posts: DataFrame, size_min: int = WINDOW_SIZE_MIN) -> DataFra
     )
 
 
-def last_published_updates(
-    posts: DataFrame, size_min: int = WINDOW_SIZE_MIN, advance_min: int = WINDOW_ADVANCE_MIN
+def minute_counts(posts: DataFrame, size_min: int = WINDOW_SIZE_MIN, advance_min: int = WINDOW_ADVANCE_MIN) -> DataFrame:
+    """(tag, slot, bseq, n, p): what the recent statistics need of the posts, counted per tag and advance slot.
+
+    ``n`` is the number of admitted rows and ``p`` the (seq, ingest_ts, created_at)
+    of the one processed last.  A row on an advance boundary, which publishes
+    nothing, has a line of its own with ``bseq`` its seq; ``bseq`` is null otherwise.
+    """
+    step = _minutes_us(advance_min)
+    boundary_seq = F.when(on_boundary("ingest_ts", step), F.col("seq")).alias("bseq")
+    return (
+        admitted_pairs(posts, size_min)
+        .groupBy("tag", floor_ts("ingest_ts", step).alias("slot"), boundary_seq)
+        .agg(F.count(F.lit(1)).alias("n"), F.max_by(F.struct("seq", "ingest_ts", "created_at"), "seq").alias("p"))
+    )
+
+
+def published_updates(
+    new: DataFrame, counted: DataFrame, size_min: int = WINDOW_SIZE_MIN, advance_min: int = WINDOW_ADVANCE_MIN
 ) -> DataFrame:
-    """Per tag, the last update the recent statistics publish, with the post that made it.
+    """Per tag of ``new``, the last update the recent statistics publish, with the post that made it.
 
     Posts are processed in seq order with ``now`` = their own ingest_ts.  An
     admitted post updates its tag in each of its windows, but only the update
@@ -202,76 +221,42 @@ def last_published_updates(
 
     That count needs no per-row running count: every admitted row with a
     larger seq than p is on an advance boundary (otherwise it would have been
-    published after p), so the count is the window total from a (tag, minute)
-    pre-aggregate minus those few boundary rows.  The posts are read once,
-    into that pre-aggregate; all joins are on one-row-per-key aggregates, so a
-    hot tag is never gathered into one task.
+    published after p), and those rows have lines of their own.  Both inputs are
+    :func:`minute_counts`; ``counted`` holds ``new`` and whatever came before it.
+    They are joined by tag and slot, so a hot tag is never gathered into one task.
 
     Columns: tag, count, last_tweet_time, updated_seq, updated_at.
     """
     step = _minutes_us(advance_min)
-    slots = size_min // advance_min
-    adm = admitted_pairs(posts, size_min).withColumn("slot", floor_ts("ingest_ts", step))
-    # One aggregate over the posts: per (tag, slot) for rows off a boundary, and
-    # one row per boundary row (bseq = its seq).  Everything below reads only this.
-    grouped = adm.groupBy(
-        "tag", "slot", F.when(on_boundary("ingest_ts", step), F.col("seq")).alias("bseq")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max_by(F.struct("seq", "ingest_ts", "created_at"), "seq").alias("p"),
-    )
-    # Three branches read different columns of it, so Spark would rebuild it for
-    # each; a reliable checkpoint in the shared folder computes it once.
-    work_root(posts.sparkSession)
-    grouped = grouped.checkpoint()
-    last = (
-        grouped.filter(F.col("bseq").isNull())
-        .groupBy("tag")
-        .agg(F.max_by(F.struct("p.seq", "p.ingest_ts", "p.created_at", "slot"), "p.seq").alias("p"))
-        .select(
-            "tag",
-            F.col("p.seq").alias("updated_seq"),
-            F.col("p.ingest_ts").alias("updated_at"),
-            F.col("p.created_at").alias("last_tweet_time"),
-            plus_us("p.slot", step - _minutes_us(size_min)).alias("w_start"),
-            plus_us("p.slot", step).alias("w_end"),
-        )
-    )
+    last = new.where(F.col("bseq").isNull()).groupBy("tag").agg(F.max_by(F.struct("p.*", "slot"), "p.seq").alias("p"))
+    back = F.sequence(F.lit(0), F.lit(size_min // advance_min - 1))
     window_slots = last.select(
         "tag",
-        F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("k"),
-        "w_start",
-    ).select("tag", F.timestamp_micros(F.unix_micros("w_start") + F.col("k") * F.lit(step)).alias("slot"))
-    totals = (
-        window_slots.join(grouped.select("tag", "slot", "n"), ["tag", "slot"])
-        .groupBy("tag")
-        .agg(F.sum("n").alias("total"))
-    )
-    after = (
-        grouped.filter(F.col("bseq").isNotNull())
-        .select("tag", "bseq", "slot")
-        .join(last.select("tag", "updated_seq", "w_start", "w_end"), "tag")
-        .filter(
-            (F.col("bseq") > F.col("updated_seq"))
-            & (F.col("slot") >= F.col("w_start"))
-            & (F.col("slot") < F.col("w_end"))
-        )
-        .groupBy("tag")
-        .agg(F.count(F.lit(1)).alias("later"))
+        F.col("p.created_at").alias("last_tweet_time"),
+        F.col("p.seq").alias("updated_seq"),
+        F.col("p.ingest_ts").alias("updated_at"),
+        F.explode(F.transform(back, lambda k: F.timestamp_micros(F.unix_micros("p.slot") - k * F.lit(step)))).alias("slot"),
     )
     return (
-        last.join(totals, "tag")
-        .join(after, "tag", "left")
-        .select(
-            "tag",
-            (F.col("total") - F.coalesce(F.col("later"), F.lit(0))).cast("long").alias("count"),
-            "last_tweet_time",
-            "updated_seq",
-            "updated_at",
-        )
+        window_slots.join(counted.select("tag", "slot", "bseq", "n"), ["tag", "slot"])
+        .where(F.col("bseq").isNull() | (F.col("bseq") <= F.col("updated_seq")))
+        .groupBy("tag", "last_tweet_time", "updated_seq", "updated_at")
+        .agg(F.sum("n").alias("count"))
+        .select("tag", "count", "last_tweet_time", "updated_seq", "updated_at")
     )
 
 
+def last_published_updates(
+    posts: DataFrame, size_min: int = WINDOW_SIZE_MIN, advance_min: int = WINDOW_ADVANCE_MIN
+) -> DataFrame:
+    """:func:`published_updates` after all ``posts``, which are read once."""
+    # Two branches read the counts, so Spark would build them twice; a reliable
+    # checkpoint in the shared folder computes them once.
+    work_root(posts.sparkSession)
+    counts = minute_counts(posts, size_min, advance_min).checkpoint()
+    return published_updates(counts, counts, size_min, advance_min)
+
+
 def hashtag_stats_recent_live(
     posts: DataFrame, size_min: int = WINDOW_SIZE_MIN, advance_min: int = WINDOW_ADVANCE_MIN
 ) -> DataFrame:
@@ -335,10 +320,15 @@ def recent_stats_series(
     return stats_by(readings, ["now", "tag"]).select("now", *STATS_COLUMNS)
 
 
-def hashtag_stats_changelog(posts: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """The long-term changelog with caching off: one running update per (post, tag) in seq order."""
+def hashtag_stats_changelog(
+    posts: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE, before: DataFrame | None = None
+) -> DataFrame:
+    """The long-term changelog with caching off: one running update per (post, tag) in seq order.
+
+    ``before`` holds the (tag, count) reached before the first of ``posts``.
+    """
     pairs = post_hashtag_pairs(posts)
-    counted = running_count(pairs, ["tag"], "seq", "count", rows_per_range)
+    counted = running_count(pairs, ["tag"], "seq", "count", rows_per_range, before)
     return counted.select("seq", "tag", "count", F.col("created_at").alias("last_tweet_time"))
 
 
@@ -419,11 +409,16 @@ def late_posts_dropped(
     )
 
 
-def stream_metrics(posts: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """One row of flow counts: posts, tag rows, untagged posts, unreadable creation times, late posts."""
+def stream_metrics(posts: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE, earlier_us: int | None = None) -> DataFrame:
+    """One row of flow counts: posts, tag rows, untagged posts, unreadable creation times, late posts.
+
+    ``earlier_us`` is the stream time, in microseconds, reached before the first of ``posts``.
+    """
     previous = running_max(
         posts.select("seq", "ingest_ts", "created_at", "hashtags"), "seq", "ingest_ts", "prev_max", False, rows_per_range
     )
+    if earlier_us is not None:
+        previous = previous.withColumn("prev_max", F.greatest("prev_max", F.timestamp_micros(F.lit(earlier_us))))
     return previous.agg(
         F.count(F.lit(1)).alias("posts"),
         F.coalesce(F.sum(F.size(normalize_tags("hashtags"))), F.lit(0)).cast("long").alias("tag_rows"),

@@ -14,19 +14,17 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagstream import schemas
 from tagstream.functions.feedjson import REJECTED
-from tagstream.functions.timeparse import MINUTE_US
+from tagstream.functions.timeparse import DAY_US
 from tagstream.operators import ingest, sanitize, stats
 from tagstream.streaming.output import publish_batch, write_upserts
 
@@ -187,8 +185,44 @@ def run_sanitize_stream(
     return _start(posts.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
+# ---- what a batch leaves to later ones ------------------------------------------
+#
+# The stream time is the largest ingest_ts so far.  Jobs that need it, or need
+# earlier posts, store small tables with each batch, in a folder for the day that
+# the stream time had reached.  Later batches list and read only the days they need.
+
+def _micros(delta: dt.timedelta) -> int:
+    return delta // dt.timedelta(microseconds=1)
+
+
+def _stream_times(batch: DataFrame, out: str, batch_id: int) -> tuple[int | None, int]:
+    """The stream time in microseconds before a batch (null for the first one) and after it."""
+    earlier = None
+    if batch_id:
+        clock = batch.sparkSession.read.schema("stream_us long").parquet(f"{out}/clock/batch_id={batch_id - 1}")
+        earlier = clock.first()["stream_us"]
+    newest = batch.agg(F.max(F.unix_micros("ingest_ts")).alias("us")).first()["us"]
+    return earlier, max(newest or 0, earlier or 0)
+
+
+def _keep_stream_time(spark: SparkSession, reached: int, out: str, batch_id: int) -> None:
+    publish_batch(spark.range(1).select(F.lit(reached).cast("long").alias("stream_us")), f"{out}/clock", batch_id)
+
+
+def _remember(rows: DataFrame, folder: str, batch_id: int, reached: int) -> None:
+    publish_batch(rows, f"{folder}/day={reached // DAY_US}", batch_id)
+
+
+def _recall(spark: SparkSession, folder: str, schema: str, last_batch: int, since: int, until: int) -> DataFrame:
+    """Rows, with their ``batch_id``, of the batches up to ``last_batch`` that ended at a stream time from ``since`` to ``until``, or on the same days."""
+    days = ",".join(str(day) for day in range(max(since, 0) // DAY_US, until // DAY_US + 1))
+    rows = spark.read.schema(f"{schema}, batch_id long").option("basePath", folder).parquet(f"{folder}/day={{{days}}}")
+    return rows.where(F.col("batch_id") <= last_batch).drop("day")
+
+
 # ---- statistics --------------------------------------------------------------
 
+
 def observe_flow(posts: DataFrame, name: str = "flow") -> DataFrame:
     """Attach flow metrics (posts, tag rows, untagged posts, unreadable creation times) to a stream.
 
@@ -253,95 +287,33 @@ def run_continued_stats(
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-RECENT_OUTPUT = T.StructType(
-    [
-        T.StructField("tag", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("last_tweet_time", T.StringType()),
-        T.StructField("updated_seq", T.LongType()),
-    ]
-)
-RECENT_STATE = T.StructType(
-    [
-        T.StructField("slots", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _recent_updates(size_min: int, advance_min: int, horizon_slots: int | None):
-    """Per-tag state function for the recent statistics.
-
-    The state holds the tag's admitted-row count per advance slot.  For the
-    batch's last published row p (largest seq not on a slot boundary) the
-    count is the stored slots of p's window plus this batch's rows of that
-    window with seq <= p's seq.  ``horizon_slots`` optionally drops slots that
-    far behind the newest one; by default nothing is dropped.
-    """
-    step = advance_min * MINUTE_US
-    width = size_min // advance_min
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        slots: dict[int, int] = {}
-        if state.exists:
-            stored_slots, stored_counts = state.get
-            slots = dict(zip(stored_slots, stored_counts))
-        us = rows["ingest_us"].astype("int64")
-        rows["slot"] = us - us % step
-        published = rows[us % step != 0]
-        out = []
-        if len(published):
-            p = published.iloc[-1]
-            lo, hi = int(p["slot"]) - (width - 1) * step, int(p["slot"])
-            before = sum(c for s, c in slots.items() if lo <= s <= hi)
-            here = int(((rows["seq"] <= p["seq"]) & (rows["slot"] >= lo) & (rows["slot"] <= hi)).sum())
-            out.append((key[0], before + here, p["created_at"], int(p["seq"])))
-        for s, c in rows.groupby("slot").size().items():
-            slots[int(s)] = slots.get(int(s), 0) + int(c)
-        if horizon_slots is not None and slots:
-            newest = max(slots)
-            slots = {s: c for s, c in slots.items() if s >= newest - horizon_slots * step}
-        keys = sorted(slots)
-        state.update((keys, [slots[k] for k in keys]))
-        yield pd.DataFrame(out, columns=["tag", "count", "last_tweet_time", "updated_seq"])
-
-    return update
-
-
-def recent_update_stream(
-    posts: DataFrame,
-    size_min: int = stats.WINDOW_SIZE_MIN,
-    advance_min: int = stats.WINDOW_ADVANCE_MIN,
-    horizon_slots: int | None = None,
-) -> DataFrame:
-    """Per micro-batch and tag, the last update the recent statistics publish (stream in seq order)."""
-    adm = stats.admitted_pairs(posts, size_min).select(
-        "tag", "seq", F.unix_micros("ingest_ts").alias("ingest_us"), "created_at"
-    )
-    return adm.groupBy("tag").applyInPandasWithState(
-        _recent_updates(size_min, advance_min, horizon_slots),
-        RECENT_OUTPUT,
-        RECENT_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 def run_recent_stream(
     posts: DataFrame,
     serving: str,
     checkpoint: str,
     table: str = schemas.RECENT_TABLE,
+    memory: dt.timedelta = dt.timedelta(days=7),
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """The recent statistics as a stateful stream, each published update upserted by tag."""
-    updates = recent_update_stream(posts)
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_upserts(df, serving, table, bid, order_col="updated_seq")
-    )
-    return _start(writer, checkpoint, available_now, processing_time)
+    """The recent statistics as a stream in seq order, each published update upserted by tag.
+
+    Each batch is first counted per tag and minute.  These counts, kept in the
+    checkpoint folder, are all that later batches need of its posts.  Counts that the
+    stream time left more than ``memory`` behind are forgotten: a post that comes
+    later than that counts only with the posts of batches since then.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        earlier, reached = _stream_times(batch, checkpoint, batch_id)
+        _remember(stats.minute_counts(batch), f"{checkpoint}/minutes", batch_id, reached)
+        counted = _recall(batch.sparkSession, f"{checkpoint}/minutes", stats.MINUTE_COUNTS, batch_id, reached - _micros(memory), reached)
+        updates = stats.published_updates(counted.where(F.col("batch_id") == batch_id), counted)
+        write_upserts(updates.drop("updated_at"), serving, table, batch_id, order_col="updated_seq")
+        _keep_stream_time(batch.sparkSession, reached, checkpoint, batch_id)
+
+    needed = posts.select("seq", "ingest_ts", "created_at", "hashtags")
+    return _start(needed.writeStream.foreachBatch(update), checkpoint, available_now, processing_time)
 
 
 def run_stats_streams(
@@ -353,41 +325,44 @@ def run_stats_streams(
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Both statistics from one post stream: two queries, each with its own checkpoint."""
-    posts = observe_flow(read_post_stream(spark, posts_in, max_files_per_trigger))
-    pairs = stats.post_hashtag_pairs(posts)
+    posts = read_post_stream(spark, posts_in, max_files_per_trigger)
+    pairs = stats.post_hashtag_pairs(observe_flow(posts))
     return [
         run_longterm_stream(pairs, serving, f"{checkpoint_root}/longterm", available_now=available_now),
         run_recent_stream(posts, serving, f"{checkpoint_root}/recent", available_now=available_now),
     ]
 
 
-CHANGELOG_OUTPUT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("last_tweet_time", T.StringType()),
-    ]
-)
-CHANGELOG_STATE = T.StructType([T.StructField("count", T.LongType())])
-
+def run_changelog_stream(
+    spark: SparkSession,
+    posts_in: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """The long-term changelog with caching off: one running update per (post, tag) in ``out``/updates.
 
-def _running_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    before = state.get[0] if state.exists else 0
-    counts = before + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(before + len(rows)),))
-    yield pd.DataFrame(
-        {"seq": rows["seq"].values, "tag": key[0], "count": counts.values, "last_tweet_time": rows["created_at"].values}
-    )
+    Each batch of the stream, in seq order, numbers its own rows and goes on from the
+    totals in ``out``/totals.  There a batch stores the totals of its own tags, and the
+    first batch of a day those of all tags, so that no batch reads more than a day's.
+    """
 
+    def number(batch: DataFrame, batch_id: int) -> None:
+        earlier, reached = _stream_times(batch, out, batch_id)
+        before = None
+        if earlier is not None:
+            before = _recall(spark, f"{out}/totals", "tag string, count long", batch_id - 1, earlier, earlier).groupBy("tag").agg(F.max("count").alias("count"))
+        publish_batch(stats.hashtag_stats_changelog(batch, before=before), f"{out}/updates", batch_id)
+        totals = spark.read.parquet(f"{out}/updates/batch_id={batch_id}").select("tag", "count")
+        if before is not None and earlier // DAY_US < reached // DAY_US:
+            totals = totals.unionByName(before)
+        _remember(totals.groupBy("tag").agg(F.max("count").alias("count")), f"{out}/totals", batch_id, reached)
+        _keep_stream_time(spark, reached, out, batch_id)
 
-def changelog_stream(posts: DataFrame) -> DataFrame:
-    """The long-term changelog with caching off: one running update per (post, tag), as a stream."""
-    pairs = stats.post_hashtag_pairs(posts).select("tag", "seq", "created_at")
-    return pairs.groupBy("tag").applyInPandasWithState(
-        _running_counts, CHANGELOG_OUTPUT, CHANGELOG_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    posts = read_post_stream(spark, posts_in, max_files_per_trigger).select("seq", "ingest_ts", "created_at", "hashtags")
+    return _start(posts.writeStream.foreachBatch(number), checkpoint, available_now, processing_time)
 
 
 def run_changelog_publisher(
@@ -409,18 +384,6 @@ def run_changelog_publisher(
     return _start(writer, checkpoint, available_now, None)
 
 
-def _earlier_stream_time(spark: SparkSession, out: str, batch_id: int) -> int | None:
-    """The stream time, in microseconds, that the batches before this one had reached."""
-    if not batch_id:
-        return None
-    return spark.read.schema("stream_us long").parquet(f"{out}/clock/batch_id={batch_id - 1}").first()["stream_us"]
-
-
-def _publish_stream_time(batch: DataFrame, earlier_us: int | None, out: str, batch_id: int) -> None:
-    reached = F.greatest(F.max(F.unix_micros("ingest_ts")), F.lit(earlier_us).cast("long"))
-    publish_batch(batch.agg(reached.alias("stream_us")), f"{out}/clock", batch_id)
-
-
 def run_hopping_stream(
     spark: SparkSession,
     posts_in: str,
@@ -433,23 +396,64 @@ def run_hopping_stream(
     """Hopping statistics as a stream that drops rows arriving a day after their window began.
 
     Lateness is decided row by row, so the result does not depend on how the
-    stream is cut into micro-batches.  Each batch stores its own counts, which
-    :func:`read_hopping_stats` adds up, and the stream time reached; that one
-    number is all that a later batch needs.
+    stream is cut into micro-batches.  Each batch stores its own counts.  Once the
+    stream time is a day past a window's start nothing more can count in it: its
+    counts are added up for good in ``out``/closed and not read again.
     """
+    lateness = _micros(stats.DEFAULT_LATENESS)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier_stream_time(spark, out, batch_id)
-        publish_batch(stats.late_window_counts(batch, earlier_us=earlier), f"{out}/windows", batch_id)
-        _publish_stream_time(batch, earlier, out, batch_id)
+        earlier, reached = _stream_times(batch, out, batch_id)
+        _remember(stats.late_window_counts(batch, earlier_us=earlier), f"{out}/windows", batch_id, reached)
+        closed_before = (earlier or 0) - lateness
+        start = F.unix_micros("window_start")
+        parts = _recall(spark, f"{out}/windows", stats.WINDOW_COUNTS, batch_id, closed_before if batch_id else reached, reached)
+        closing = parts.where((start > closed_before) & (start <= reached - lateness))
+        publish_batch(stats.merged_window_counts(closing), f"{out}/closed", batch_id)
+        _keep_stream_time(spark, reached, out, batch_id)
 
     posts = read_post_stream(spark, posts_in, max_files_per_trigger)
     return _start(posts.writeStream.foreachBatch(count), checkpoint, available_now, processing_time)
 
 
 def read_hopping_stats(spark: SparkSession, out: str) -> DataFrame:
-    """The statistics that :func:`run_hopping_stream` has written to ``out`` so far."""
-    return stats.merged_window_counts(spark.read.parquet(f"{out}/windows"))
+    """The statistics that :func:`run_hopping_stream` has written to ``out`` so far: closed windows as stored, open ones added up."""
+    done = spark.read.schema("stream_us long, batch_id long").parquet(f"{out}/clock").agg(F.max_by(F.struct("*"), "batch_id").alias("at")).first()["at"]
+    open_after = done["stream_us"] - _micros(stats.DEFAULT_LATENESS)
+    closed = spark.read.parquet(f"{out}/closed").where(F.col("batch_id") <= done["batch_id"])
+    parts = _recall(spark, f"{out}/windows", stats.WINDOW_COUNTS, done["batch_id"], open_after, done["stream_us"])
+    still_open = stats.merged_window_counts(parts.where(F.unix_micros("window_start") > open_after))
+    return closed.select(*stats.WINDOW_STATS_COLUMNS).unionByName(still_open)
+
+
+def run_metrics_stream(
+    spark: SparkSession,
+    posts_in: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Flow metrics while the stream runs, late posts included: one row per batch in ``out``/metrics.
+
+    A post is late if its ingest_ts lies before the stream time, also when an
+    earlier batch reached that.  The post stream itself is only read.
+    """
+
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        earlier, reached = _stream_times(batch, out, batch_id)
+        publish_batch(stats.stream_metrics(batch, earlier_us=earlier), f"{out}/metrics", batch_id)
+        _keep_stream_time(spark, reached, out, batch_id)
+
+    posts = read_post_stream(spark, posts_in, max_files_per_trigger).select("seq", "ingest_ts", "created_at", "hashtags")
+    return _start(posts.writeStream.foreachBatch(measure), checkpoint, available_now, processing_time)
+
+
+def read_metrics(spark: SparkSession, out: str) -> DataFrame:
+    """One row: the metrics of :func:`run_metrics_stream` added up over all batches so far."""
+    parts = spark.read.parquet(f"{out}/metrics").drop("batch_id")
+    return parts.agg(*(F.sum(name).alias(name) for name in parts.columns))
 
 
 # ---- consumers -------------------------------------------------------------------
@@ -496,23 +500,23 @@ def run_deduplicate_stream(
     Each batch stores when it last saw each of its ids; later batches read only what
     is not older than ``memory``.
     """
-    memory_us = memory // dt.timedelta(microseconds=1)
+    memory_us = _micros(memory)
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier_stream_time(spark, out, batch_id)
+        earlier, reached = _stream_times(batch, out, batch_id)
         time = F.greatest(F.unix_micros("stream_time"), F.lit(earlier).cast("long"))
         timed = stats.with_stream_time(batch).withColumn("stream_us", time).drop("stream_time")
         before = F.lag("stream_us").over(Window.partitionBy("id").orderBy("seq"))
         timed = timed.withColumn("seen_us", before)
         if earlier is not None:
-            remembered = spark.read.schema("id string, last_us long, batch_id long").parquet(f"{out}/seen")
-            remembered = remembered.where((F.col("batch_id") < batch_id) & (F.col("last_us") > earlier - memory_us))
+            remembered = _recall(spark, f"{out}/seen", "id string, last_us long", batch_id - 1, earlier - memory_us, earlier)
+            remembered = remembered.where(F.col("last_us") > earlier - memory_us)
             timed = timed.join(remembered.groupBy("id").agg(F.max("last_us").alias("last_us")), "id", "left")
             timed = timed.withColumn("seen_us", F.coalesce("seen_us", "last_us"))
         kept = timed.where(F.coalesce(F.col("stream_us") - F.col("seen_us") >= memory_us, F.lit(True)))
         publish_batch(kept.select(batch.columns), f"{out}/posts", batch_id)
-        publish_batch(timed.groupBy("id").agg(F.max("stream_us").alias("last_us")), f"{out}/seen", batch_id)
-        _publish_stream_time(batch, earlier, out, batch_id)
+        _remember(timed.groupBy("id").agg(F.max("stream_us").alias("last_us")), f"{out}/seen", batch_id, reached)
+        _keep_stream_time(spark, reached, out, batch_id)
 
     posts = read_post_stream(spark, posts_in, max_files_per_trigger)
     return _start(posts.writeStream.foreachBatch(keep_first), checkpoint, available_now, processing_time)

@@ -149,14 +149,62 @@ def test_stored_totals_are_continued_once(spark):
     assert rows_of(got) == [("A", 1, "stored"), ("a", 13, "t2"), ("b", 5, "stored"), ("c", 1, "t1")]
 
 
-def test_changelog_stream(spark, posts):
+def _stream_in_two_parts(spark, posts, start, checkpoint_name="ck"):
+    """Run a job over the first half of the posts, repeat its last batch, go on with the rest; returns its root folder."""
     root = _scratch()
-    first, second = _land_posts(spark, posts, 4)
-    _publish(first + second, f"{root}/in", 1_700_000_000)
-    stream = jobs.changelog_stream(jobs.read_post_stream(spark, f"{root}/in"))
-    q = stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
-    _run(q)
-    assert rows_of(spark.read.parquet(f"{root}/out")) == rows_of(stats.hashtag_stats_changelog(posts))
+    first, second = _land_posts(spark, posts, 6)
+    t = _publish(first, f"{root}/in", 1_700_000_000)
+    _run(start(root))
+    _forget_last_commit(f"{root}/{checkpoint_name}")
+    _publish(second, f"{root}/in", t)
+    _run(start(root))
+    return root
+
+
+def _days_apart(posts):
+    """The posts with ten times the time between them, so that the stream runs through several days."""
+    start = F.lit(dt.datetime(2025, 6, 2)).cast("timestamp")
+    us = F.unix_micros(start) + (F.unix_micros("ingest_ts") - F.unix_micros(start)) * 10
+    return posts.withColumn("ingest_ts", F.timestamp_micros(us))
+
+
+@pytest.mark.parametrize("spread", [lambda posts: posts, _days_apart])
+def test_changelog_stream(spark, posts, spread):
+    posts = spread(posts)
+    root = _stream_in_two_parts(spark, posts, lambda r: jobs.run_changelog_stream(spark, f"{r}/in", f"{r}/out", f"{r}/ck"))
+    got = spark.read.parquet(f"{root}/out/updates").drop("batch_id")
+    assert rows_of(got) == rows_of(stats.hashtag_stats_changelog(posts))
+
+
+def test_metrics_stream(spark, posts):
+    root = _stream_in_two_parts(spark, posts, lambda r: jobs.run_metrics_stream(spark, f"{r}/in", f"{r}/out", f"{r}/ck"))
+    got = jobs.read_metrics(spark, f"{root}/out")
+    assert got.first()["late_posts"] > 0
+    assert got.first().asDict() == stats.stream_metrics(posts).first().asDict()
+
+
+def test_closed_windows_are_final(spark, posts):
+    posts = _days_apart(posts)
+    root = _stream_in_two_parts(spark, posts, lambda r: jobs.run_hopping_stream(spark, f"{r}/in", f"{r}/out", f"{r}/ck"))
+    assert rows_of(jobs.read_hopping_stats(spark, f"{root}/out")) == rows_of(stats.hashtag_stats_hopping_late(posts))
+    closed = spark.read.parquet(f"{root}/out/closed")
+    end = posts.agg(F.max("ingest_ts")).first()[0]
+    assert closed.count() == closed.select("window_start", "tag").distinct().count() > 0
+    assert closed.agg(F.max("window_start")).first()[0] <= end - stats.DEFAULT_LATENESS
+
+
+def test_recent_stream_forgets_old_minutes(spark):
+    # Invented posts of one tag: the third comes a minute after the first, but two days of stream time later.
+    start, root = dt.datetime(2025, 6, 2, 12, 0, 30), _scratch()
+    for seq, minutes in enumerate([0, 2 * 24 * 60, 1]):
+        at = start + dt.timedelta(minutes=minutes)
+        row = (seq, at, str(seq), "en", "", at.isoformat() + "Z", ["a"], [], [])
+        spark.createDataFrame([row], schemas.POSTS).write.mode("append").parquet(f"{root}/in")
+        for name, memory in (("short", dt.timedelta(hours=1)), ("long", dt.timedelta(days=7))):
+            stream = jobs.read_post_stream(spark, f"{root}/in")
+            _run(jobs.run_recent_stream(stream, f"{root}/{name}", f"{root}/ck-{name}", memory=memory))
+    counts = [output.read_serving_table(spark, f"{root}/{name}", schemas.RECENT_TABLE).first()["count"] for name in ("short", "long")]
+    assert counts == [1, 2]
 
 
 def test_changelog_publisher_replays_to_the_longterm_table(spark, posts):
