@@ -174,6 +174,44 @@ def related_hashtags(posts: DataFrame, most: int = 5) -> DataFrame:
     )
 
 
+def _joined_groups(links: DataFrame) -> DataFrame:
+    """(tag, root): the root of each tag's group, where ``links`` (tag, next) lead every tag to one other or to itself.
+
+    The only circles are pairs of tags that lead to each other.  Each round doubles
+    the length of the way that a link stands for, so even a chain through a million
+    tags takes 20 rounds.  A round's links are written to the checkpoint folder.
+    """
+    work_root(links.sparkSession)
+    back = links.select(F.col("tag").alias("next"), F.col("next").alias("after"))
+    ends_here = (F.col("after") == F.col("tag")) & (F.col("tag") < F.col("next"))
+    links = links.join(back, "next").select("tag", F.when(ends_here, F.col("tag")).otherwise(F.col("next")).alias("next")).checkpoint()
+    while True:
+        ahead = links.select(F.col("tag").alias("next"), F.col("next").alias("after"))
+        further = links.join(ahead, "next").select("tag", F.col("after").alias("next"), (F.col("after") != F.col("next")).alias("moved")).checkpoint()
+        links = further.select("tag", "next")
+        if further.where("moved").isEmpty():
+            return links.withColumnRenamed("next", "root")
+
+
+def hashtag_topics(posts: DataFrame) -> DataFrame:
+    """(tag, topic, topic_tags, topic_posts): tags grouped by links from each tag to its most closely related one.
+
+    A topic is named after its most used tag.  ``topic_posts`` counts the posts that
+    carry any of its tags, each once.
+    """
+    closest = related_hashtags(posts, 1).select("tag", F.col("related_tag").alias("next"))
+    pairs = post_hashtag_pairs(posts)
+    uses = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
+    links = uses.join(closest, "tag", "left").select("tag", F.coalesce("next", "tag").alias("next"))
+    groups = _joined_groups(links)
+    # The largest count first, then the first tag in code point order.
+    most_used = F.min(F.struct((-F.col("uses")).alias("rank"), "tag"))
+    topics = groups.join(uses, "tag").groupBy("root").agg(most_used.alias("top"), F.count(F.lit(1)).alias("topic_tags"))
+    carried = pairs.select("seq", "tag").join(groups, "tag").select("seq", "root").distinct()
+    sizes = carried.groupBy("root").agg(F.count(F.lit(1)).alias("topic_posts"))
+    return groups.join(topics.join(sizes, "root"), "root").select("tag", F.col("top.tag").alias("topic"), "topic_tags", "topic_posts")
+
+
 def hashtags_by_lang(posts: DataFrame) -> DataFrame:
     """Posts per (language, tag)."""
     pairs = post_hashtag_pairs(posts, "lang")

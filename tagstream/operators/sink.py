@@ -10,9 +10,10 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.timeparse import MINUTE_US
 from tagstream.schemas import STATS_TOPIC_PATTERN
 
 #: Columns of a changelog record that say where it came from; all others are fields of the served row.
@@ -87,6 +88,65 @@ def upsert_stats(serving: DataFrame, changelog: DataFrame, pattern: str = STATS_
     return apply_upserts(serving, latest_updates(changelog, pattern))
 
 
+def serving_history(
+    serving: DataFrame, changelog: DataFrame, pattern: str = STATS_TOPIC_PATTERN, range_us: int = 10 * MINUTE_US
+) -> DataFrame:
+    """Every value the serving tables showed, from the moment ``valid_from`` until just before ``valid_to``.
+
+    At any time a row shows the record with the largest offset among those that had
+    come by then, so what it shows is a running maximum over record time.  A span
+    begins where the shown fields change; ``version`` numbers the spans of a
+    (table_name, tag).  Rows that were there before the first record have no
+    ``valid_from``, rows still shown no ``valid_to``.
+
+    Running values are taken within ranges of ``range_us`` of record time and carried
+    over by one row per range, so the records of a busy tag are spread over many tasks.
+    """
+    keys = ["table_name", "tag"]
+    values = [f for f in changelog.schema.fields if f.name not in (*RECORD_ORIGIN, "tag")]
+    stored = [(F.col(f.name) if f.name in serving.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in values]
+    records = changelog.filter(topic_matches("topic", pattern) & F.col("tag").isNotNull()).select(
+        F.col("topic").alias("table_name"), "tag", F.col("record_ts").alias("valid_from"),
+        F.struct(F.col("topic_offset").cast("long").alias("offset"), F.col("topic_partition").cast("long").alias("part"),
+                 F.struct(*(f.name for f in values)).alias("row")).alias("shown"),
+    )
+    before_all = F.lit(-1).cast("long")
+    first = serving.select(
+        *keys, F.lit(None).cast("timestamp").alias("valid_from"),
+        F.struct(before_all.alias("offset"), before_all.alias("part"), F.struct(*stored).alias("row")).alias("shown"),
+    )
+    span = F.coalesce(F.floor(F.unix_micros("valid_from") / F.lit(range_us)), before_all).alias("_range")
+    moments = first.unionByName(records).groupBy(*keys, "valid_from", span).agg(F.max("shown").alias("shown"))
+
+    ranges = Window.partitionBy(*keys).orderBy("_range")
+    within = Window.partitionBy(*keys, "_range").orderBy("valid_from")
+    earlier, later = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+
+    carried = moments.groupBy(*keys, "_range").agg(F.max("shown").alias("top"))
+    carried = carried.select(*keys, "_range", F.max("top").over(ranges.rowsBetween(*earlier)).alias("carried"))
+    until_now = F.greatest("carried", F.max("shown").over(within.rowsBetween(*earlier)))
+    changes = (
+        moments.join(carried, [*keys, "_range"])
+        .withColumn("before", until_now)
+        .withColumn("shown", F.greatest("before", "shown"))
+        .where(F.col("before").isNull() | ~F.col("before.row").eqNullSafe(F.col("shown.row")))
+        .select(*keys, "_range", "valid_from", "shown.row")
+    )
+    places = changes.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("n"), F.min("valid_from").alias("start"))
+    places = places.select(
+        *keys, "_range",
+        F.coalesce(F.sum("n").over(ranges.rowsBetween(*earlier)), F.lit(0)).alias("versions_before"),
+        F.min("start").over(ranges.rowsBetween(*later)).alias("next_start"),
+    )
+    return changes.join(places, [*keys, "_range"]).select(
+        *keys,
+        (F.col("versions_before") + F.row_number().over(within)).cast("int").alias("version"),
+        "valid_from",
+        F.coalesce(F.lead("valid_from").over(within), "next_start").alias("valid_to"),
+        "row.*",
+    )
+
+
 def reconcile_stats(served: DataFrame, recount: DataFrame) -> DataFrame:
     """Tags whose served row (tag, count, last_tweet_time) differs from a recount, with the first problem that applies."""
     both = served.select("tag", F.col("count").alias("served_count"), F.col("last_tweet_time").alias("served_time"), F.lit(True).alias("served")).join(

@@ -183,26 +183,29 @@ def hashtag_stats_recent(
     return stats_by(post_hashtag_pairs(recent), ["tag"]).select(*STATS_COLUMNS)
 
 
-def admitted_pairs(posts: DataFrame, size_min: int = WINDOW_SIZE_MIN) -> DataFrame:
+def admitted_pairs(posts: DataFrame, size_min: int = WINDOW_SIZE_MIN, extra: tuple[str, ...] = ()) -> DataFrame:
     """(post, tag) rows that the recent statistics admit when each post's clock is its own ingest_ts."""
     created = parse_created_at("created_at")
     return post_hashtag_pairs(
-        posts.filter(created > plus_us("ingest_ts", -_minutes_us(size_min)))
+        posts.filter(created > plus_us("ingest_ts", -_minutes_us(size_min))), *extra
     )
 
 
-def minute_counts(posts: DataFrame, size_min: int = WINDOW_SIZE_MIN, advance_min: int = WINDOW_ADVANCE_MIN) -> DataFrame:
+def minute_counts(
+    posts: DataFrame, size_min: int = WINDOW_SIZE_MIN, advance_min: int = WINDOW_ADVANCE_MIN, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """(tag, slot, bseq, n, p): what the recent statistics need of the posts, counted per tag and advance slot.
 
     ``n`` is the number of admitted rows and ``p`` the (seq, ingest_ts, created_at)
     of the one processed last.  A row on an advance boundary, which publishes
     nothing, has a line of its own with ``bseq`` its seq; ``bseq`` is null otherwise.
+    Posts that differ in the columns ``extra`` are counted apart.
     """
     step = _minutes_us(advance_min)
     boundary_seq = F.when(on_boundary("ingest_ts", step), F.col("seq")).alias("bseq")
     return (
-        admitted_pairs(posts, size_min)
-        .groupBy("tag", floor_ts("ingest_ts", step).alias("slot"), boundary_seq)
+        admitted_pairs(posts, size_min, extra)
+        .groupBy("tag", floor_ts("ingest_ts", step).alias("slot"), boundary_seq, *extra)
         .agg(F.count(F.lit(1)).alias("n"), F.max_by(F.struct("seq", "ingest_ts", "created_at"), "seq").alias("p"))
     )
 

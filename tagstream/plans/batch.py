@@ -267,6 +267,10 @@ def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.related_hashtags(_posts(spark, tables_dir))
 
 
+def hashtag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hashtag_topics(_posts(spark, tables_dir))
+
+
 # ---- sink --------------------------------------------------------------------
 
 def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,6 +288,12 @@ def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.upsert_stats(read_serving_stats(spark, tables_dir), read_stats_changelog(spark, tables_dir))
 
 
+def serving_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the serving tables showed at every moment of the changelog."""
+    apply_defaults(spark)
+    return sink.serving_history(read_serving_stats(spark, tables_dir), read_stats_changelog(spark, tables_dir))
+
+
 def reconcile_longterm_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags whose served all-time statistics differ from a recount of the posts."""
     served = upsert_stats(spark, tables_dir).filter(F.col("table_name") == schemas.LONGTERM_TABLE)
