@@ -225,6 +225,10 @@ def shared_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.shared_link_stats(_feed(spark, tables_dir))
 
 
+def feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.feed_field_profile(_feed(spark, tables_dir))
+
+
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.feed_rejects(_feed(spark, tables_dir))
 

@@ -270,3 +270,35 @@ def test_arrival_is_dense_in_landing_order(spark, odd_dir, rows_per_range):
     ordered = sorted(out, key=lambda r: (r["landed_at"], r["file_name"], r["line_no"]))
     assert [r["arrival"] for r in ordered] == list(range(1, len(out) + 1))
     assert isinstance(ordered[0]["landed_at"], dt.datetime)
+
+
+def _fields(value, path="$"):
+    """All (path, type) of a parsed JSON value."""
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    yield path, names.get(type(value), "number")
+    inside = value.items() if isinstance(value, dict) else [(None, item) for item in value] if isinstance(value, list) else []
+    for name, item in inside:
+        yield from _fields(item, f"{path}[]" if name is None else f"{path}.{name}")
+
+
+# Lines made up for the test: a dotted name that reads like a nested one, escapes, nulls, deep and empty values.
+MADE_UP = ['{"a.b": 1, "a": {"b": 2.5}}', '[null, [1, "x"], {}]', "null", "7", '{"\\u0061": {"": [[[true]]]}}', "", " ", "{'a': 1}", '{"a": 1} x', '{"a": 1, "a": 2}']
+
+
+@pytest.mark.parametrize("made_up", [True, False])
+def test_every_field_is_listed(spark, tables_dir, made_up):
+    landed = dt.datetime(2025, 6, 2, 12)
+    lines = read_feed_lines_table(spark, tables_dir)
+    if made_up:
+        rows = [("f", i, landed + dt.timedelta(minutes=i), value) for i, value in enumerate(MADE_UP)]
+        lines = spark.createDataFrame(rows + rows[:2], schemas.FEED_LINES)
+    want = {}
+    for (_, _), (at, value) in {(r["file_name"], r["line_no"]): (r["landed_at"], r["value"]) for r in lines.collect()}.items():
+        if expected(value)[1] in ("blank", "malformed_json", "duplicate_key") or value == "":
+            continue
+        for field in set(_fields(json.loads(value))):
+            count, first, last = want.get(field, (0, at, at))
+            want[field] = (count + 1, min(first, at), max(last, at))
+    got = {(r["path"], r["type"]): (r["lines"], r["first_landed"], r["last_landed"]) for r in ingest.feed_field_profile(lines).collect()}
+    assert got == want
+    assert ingest.feed_field_profile(lines.limit(0)).isEmpty()

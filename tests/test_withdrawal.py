@@ -31,7 +31,7 @@ def test_tables_forget_withdrawn_posts(spark, tables_dir):
     assert rows_of(served) == rows_of(_served(left))
     for name, want in (("posts", left), ("sanitized", sanitize.sanitize_posts(left, words))):
         got = spark.read.schema(want.schema).parquet(f"{out}/{name}").withColumn("lang", F.coalesce("lang", F.lit("")))
-        assert rows_of(got) == rows_of(want)
+        assert rows_of(got.select(want.columns)) == rows_of(want)
 
     assert rows_of(withdrawal.correct_serving_tables(served, corrections)) == rows_of(served)
     assert withdrawal.serving_corrections(left, notices).isEmpty()
