@@ -39,6 +39,11 @@ REASONS = ("blank", "malformed_json", "duplicate_key", "no_data", "bad_field", "
 SCALARS = ("id", "lang", "text", "created_at")
 # Entity list -> the member of each item that holds its value.
 ENTITY_VALUES = (("hashtags", "tag"), ("mentions", "username"), ("urls", "url"))
+# The members of ``data`` that count.  What is no object gives no struct.
+DATA_TYPE = (
+    f"struct<{', '.join(f'{name}: variant' for name in SCALARS)}, "
+    f"entities: struct<{', '.join(f'{name}: variant' for name, _ in ENTITY_VALUES)}>>"
+)
 
 
 def _failure_reason(text: str | None) -> str | None:
@@ -74,34 +79,37 @@ def _reasons(values: pd.Series) -> pd.Series:
 json_failure_reason = F.pandas_udf(_reasons, T.StringType()).asNondeterministic()
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def _is_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 
 def _member_is_string(member: str):
-    return lambda item: _is_string(F.variant_get(item, f"$.{member}", "variant"))
+    return lambda item: _is_string(item[member])
 
 
 def _member_value(member: str):
-    return lambda item: F.variant_get(item, f"$.{member}", "string")
+    return lambda item: F.variant_get(item[member], "$", "string")
 
 
-def strict_json(value: Column) -> Column:
-    """The line as VARIANT when it is exactly one strict JSON value, else null.
+def _strict_pair(value: Column) -> Column:
+    """``[line, hash of the line]`` as VARIANT; :func:`_is_one_value` tells whether the line is exactly one strict JSON value.
 
     ``try_parse_json`` refuses single quotes, NaN, leading zeros, raw control
-    characters and repeated member names but stops after the first value.
-    Parsing the line inside ``[...]`` and inside ``{"v": ...}`` closes that gap:
-    trailing text can end at most one of the two wrappers early, so both parse
-    only when the line is one complete value.
+    characters and repeated member names but stops after the first value.  With
+    text behind that value, or with several values, the hash is not the second
+    item: the list ends early or holds something else there.
     """
-    as_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
-    return F.when(as_array.isNotNull(), F.variant_get(as_member, "$.v", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+
+
+def _is_one_value(pair: Column, value: Column) -> Column:
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "long") == F.xxhash64(value), F.lit(False))
+
+
+def strict_json(value: Column) -> Column:
+    """The line as VARIANT when it is exactly one strict JSON value, else null."""
+    pair = _strict_pair(value)
+    return F.when(_is_one_value(pair, value), F.variant_get(pair, "$[0]", "variant"))
 
 
 def _not_null(v: Column) -> Column:
@@ -113,50 +121,44 @@ def classify_lines(lines: DataFrame, value_col: str = "value", may_lack_fields:
     """Add verdict, reason and the post fields (id, lang, text, created_at, hashtags, mentions, urls).
 
     Each step is its own projection, so the parsed document and the type
-    checks are computed once per line instead of once per output column.  The
-    post fields are filled only for accepted lines.
+    checks are computed once per line instead of once per output column.  Every
+    VARIANT taken out of another is a copy, so only the members that count are
+    taken out, all at once.  The post fields are filled only for accepted lines.
 
     With ``may_lack_fields`` the four scalars may be missing or null, and the three
     lists may be null.  Such scalars come out as null and such lists as empty.
     """
     base = lines.columns
     line = F.col(value_col)
-    step = lines.withColumn("__doc", strict_json(line))
-    step = step.withColumn("__data", F.variant_get("__doc", "$.data", "variant"))
-    step = step.withColumn("__entities", F.variant_get("__data", "$.entities", "variant"))
+    step = lines.withColumn("__pair", _strict_pair(line))
+    step = step.withColumn("__parsed", _is_one_value(F.col("__pair"), line))
+    step = step.withColumn("__data", F.when(F.col("__parsed"), F.try_variant_get("__pair", "$[0].data", DATA_TYPE)))
 
-    data = F.col("__data")
     fields_ok = F.lit(True)
     for name in SCALARS:
-        field = F.variant_get(data, f"$.{name}", "variant")
+        field = F.col(f"__data.{name}")
         fields_ok = fields_ok & (_is_string(field) | _not_null(field).isNull() if may_lack_fields else _is_string(field))
-    entities_obj = _is_object(F.col("__entities"))
-    raw_lists = []
-    for name, _ in ENTITY_VALUES:
-        raw = F.variant_get("__entities", f"$.{name}", "variant")
-        raw_lists.append(F.when(entities_obj, _not_null(raw) if may_lack_fields else raw).alias(f"__raw_{name}"))
+    lists = {name: F.col(f"__data.entities.{name}") for name, _ in ENTITY_VALUES}
+    if may_lack_fields:
+        lists = {name: _not_null(found) for name, found in lists.items()}
+    no_object = F.col("__data").isNull()
     step = step.select(
         *base,
-        "__data",
         (line == "").alias("__empty"),
         line.rlike(r"^\s+$").alias("__blank"),
-        F.col("__doc").isNotNull().alias("__parsed"),
-        F.coalesce(F.is_variant_null(data), F.lit(False)).alias("__data_null"),
-        _is_object(data).alias("__data_ok"),
+        "__parsed",
+        F.coalesce(F.when(no_object, F.is_variant_null(F.variant_get("__pair", "$[0].data", "variant"))), F.lit(False)).alias("__data_null"),
+        (~no_object).alias("__data_ok"),
         fields_ok.alias("__fields_ok"),
-        *raw_lists,
-    )
-    items = {name: F.try_variant_get(f"__raw_{name}", "$", "array<variant>") for name, _ in ENTITY_VALUES}
-    step = step.select(
-        *[c for c in step.columns if not c.startswith("__raw_")],
-        *[F.col(f"__raw_{name}").isNull().alias(f"__missing_{name}") for name, _ in ENTITY_VALUES],
-        *[items[name].alias(f"__items_{name}") for name, _ in ENTITY_VALUES],
+        *[F.variant_get(F.col(f"__data.{name}"), "$", "string").alias(f"__{name}") for name in SCALARS],
+        *[found.isNull().alias(f"__missing_{name}") for name, found in lists.items()],
+        *[F.try_variant_get(lists[name], "$", f"array<struct<{member}: variant>>").alias(f"__items_{name}") for name, member in ENTITY_VALUES],
     )
     entities_ok = F.lit(True)
     for name, member in ENTITY_VALUES:
-        arr = F.col(f"__items_{name}")
+        items = F.col(f"__items_{name}")
         entities_ok = entities_ok & (
-            F.col(f"__missing_{name}") | (arr.isNotNull() & F.forall(arr, _member_is_string(member)))
+            F.col(f"__missing_{name}") | (items.isNotNull() & F.forall(items, _member_is_string(member)))
         )
     parsed, empty, blank = F.col("__parsed"), F.col("__empty"), F.col("__blank")
     reason = (
@@ -180,7 +182,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value", may_lack_fields:
         *base,
         "verdict",
         "reason",
-        *[F.when(accepted, F.variant_get("__data", f"$.{n}", "string")).alias(n) for n in SCALARS],
+        *[F.when(accepted, F.col(f"__{n}")).alias(n) for n in SCALARS],
         *[
             F.when(
                 accepted,

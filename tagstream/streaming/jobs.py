@@ -112,7 +112,7 @@ def read_feed_stream(
     parts = files.select(
         F.regexp_replace("path", r"^.*?\Q" + root + r"\E/", "").alias("file_name"),
         "landed_at",
-        F.split("value", r"\r?\n", -1).alias("lines"),
+        F.split("value", "\n", -1).alias("lines"),
     )
     if arrivals is not None:
         logged = arrivals.select("file_name", F.col("landed_at").alias("logged_at"))
@@ -120,18 +120,23 @@ def read_feed_stream(
             "file_name", F.coalesce("logged_at", "landed_at").alias("landed_at"), "lines"
         )
     exploded = parts.select("file_name", "landed_at", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "value"))
-    return exploded.filter(~((F.col("pos") == F.col("n") - 1) & (F.col("value") == ""))).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "landed_at", "value"
+    is_last = F.col("pos") == F.col("n") - 1
+    ended = F.when(~is_last & F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    return exploded.filter(~(is_last & (F.col("value") == ""))).select(
+        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "landed_at", ended.alias("value")
     )
 
 
 # ---- ingest -------------------------------------------------------------------
 
 def ingest_batch(lines: DataFrame, batch_id: int, posts_out: str, rejects_out: str) -> None:
-    """Validate one batch of feed lines; posts go to ``posts_out`` by lang, rejects to ``rejects_out``."""
-    classified = ingest.classify_feed(ingest.with_arrival(ingest.distinct_feed_lines(lines))).persist()
+    """Validate one batch of feed lines; posts go to ``posts_out`` by lang, rejects to ``rejects_out``.
+
+    The landed files are read and validated once; the arrival order is taken from the stored result.
+    """
+    classified = ingest.classify_feed(ingest.distinct_feed_lines(lines)).persist()
     try:
-        posts = ingest.accepted_posts(classified).select(
+        posts = ingest.accepted_posts(ingest.with_arrival(classified)).select(
             (F.lit(int(batch_id) * SEQ_BATCH_STRIDE) + F.col("arrival")).alias("seq"),
             "ingest_ts",
             *ingest.POST_FIELDS,

@@ -13,10 +13,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import norm
 from tagstream import schemas
-from tagstream.functions.feedjson import classify_lines
+from tagstream.functions.feedjson import classify_lines, strict_json
 from tagstream.operators import ingest
 from tagstream.sources.tables import read_feed_lines_table
 
@@ -302,3 +303,12 @@ def test_every_field_is_listed(spark, tables_dir, made_up):
     got = {(r["path"], r["type"]): (r["lines"], r["first_landed"], r["last_landed"]) for r in ingest.feed_field_profile(lines).collect()}
     assert got == want
     assert ingest.feed_field_profile(lines.limit(0)).isEmpty()
+
+
+def test_a_line_is_one_whole_value(spark):
+    """Text behind the first value, or a second value, is no strict JSON, whatever brackets it closes."""
+    good = ["1", "[1, 2]", '{"a": 1}', ' "x" ', "null"]
+    bad = ["1, 2", "1] x", "1, 2] x", "1} x", '{"a": 1} {"b": 2}', '{"a": 1}]', "[1], 2] [3", ""]
+    lines = spark.createDataFrame([(line,) for line in good + bad], "value string")
+    whole = lines.where(strict_json(F.col("value")).isNotNull())
+    assert sorted(r["value"] for r in whole.collect()) == sorted(good)

@@ -359,3 +359,32 @@ def test_stats_sink_stream(spark, which):
     tables = [r["table_name"] for r in want.select("table_name").distinct().collect()]
     got = output.read_serving_tables(spark, f"{root}/serving", tables, ["table_name", "tag", "count", "last_tweet_time", "top_lang"])
     assert rows_of(got) == rows_of(want)
+
+
+def test_ingest_reads_each_landed_line_once(spark):
+    """Posts, their arrival order and the rejects all come from one pass over the lines."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(name: str) -> str:
+        read.add(1)
+        return name
+
+    made_up = '{"data": {"id": "1", "lang": "en", "text": "made up for this test", "created_at": "2025-06-02T00:00:00.000Z"}}'
+    landed = dt.datetime(2025, 6, 2)
+    rows = [("a", 1, landed, made_up), ("a", 2, landed, "no json"), ("b", 1, landed, made_up)]
+    lines = spark.createDataFrame(rows, schemas.FEED_LINES).withColumn("file_name", F.udf(count).asNondeterministic()("file_name"))
+    out = _scratch()
+    jobs.ingest_batch(lines, 0, f"{out}/posts", f"{out}/rejects")
+    assert read.value == 3
+    posts = spark.read.parquet(f"{out}/posts").select("file_name", "seq").orderBy("seq")
+    assert [tuple(r) for r in posts.collect()] == [("a", 1), ("b", 3)]
+
+
+def test_landed_lines_end_with_or_without_carriage_return(spark):
+    root = _scratch()
+    with open(f"{root}/feed.jsonl", "wb") as out:
+        out.write(b"one\r\n\r\ntwo\r\r\nthree\nfour\r")
+    got = []
+    query = jobs.consume_with(jobs.read_feed_stream(spark, root), lambda batch, i: got.extend(batch.orderBy("line_no").collect()), f"{_scratch()}/ck")
+    query.awaitTermination()
+    assert [(r["line_no"], r["value"]) for r in got] == [(1, "one"), (2, ""), (3, "two\r"), (4, "three"), (5, "four\r")]
